@@ -1,0 +1,26 @@
+"""Left joins to small lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Lookups up to this many rows are broadcast to every task; larger ones are
+# joined with a shuffle on the key instead.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def left_lookup(df: DataFrame, lookup: DataFrame, on: Column | Sequence[str],
+                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Left join ``df`` to ``lookup``; every row of ``df`` is kept.
+
+    The lookup's row count is checked first (one small job over the lookup
+    only): within the limit it is broadcast and the big side is never
+    shuffled; beyond it, Spark's shuffle join takes over.  A lookup with a
+    unique key never duplicates a row of ``df``.
+    """
+    rows = lookup.count()
+    side = F.broadcast(lookup) if rows <= max_broadcast_rows else lookup
+    return df.join(side, on, "left")
