@@ -140,10 +140,15 @@ def missing_inputs(df: DataFrame) -> Column:
 
 
 def scoring_table(incoming: DataFrame, vocab_lists: dict[str, list[str]],
-                  keep: Sequence[str | Column] = ("record_id",)) -> DataFrame:
-    """Feature rows of incoming records, with ``keep`` columns carried through.
+                  keep: Sequence[str] = ("record_id",),
+                  carry: dict[str, Column] | None = None) -> DataFrame:
+    """Feature rows of incoming records, with ``keep`` and ``carry`` columns carried through.
 
-    Needs no end time or label and filters nothing; valid on streams.
+    ``carry`` maps new names to expressions over the raw record; they are
+    evaluated before any feature step rounds or collapses a value.  Needs no
+    end time or label and filters nothing; valid on streams.
     """
-    parsed = incoming.withColumn("Start_TS", times.parse_time("start_time"))
-    return feature_table(parsed, vocab_lists, keep=keep, observed=None)
+    carry = carry or {}
+    parsed = (incoming.withColumns(carry) if carry else incoming) \
+        .withColumn("Start_TS", times.parse_time("start_time"))
+    return feature_table(parsed, vocab_lists, keep=[*keep, *carry], observed=None)
