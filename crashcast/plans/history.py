@@ -347,10 +347,11 @@ COMPLETE_WHERE_SQL = """severity IS NOT NULL AND Start_TS IS NOT NULL AND End_TS
 DROP_INCOMPLETE_ROWS_SQL = f"WITH {PARSED_HISTORY_SQL} SELECT id FROM timed WHERE {COMPLETE_WHERE_SQL}"
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that reach training (trimmed and complete) with both labels."""
+def training_labels(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows that reach training (trimmed and complete) with both labels, plus any
+    ``extra`` raw columns."""
     complete = cleaning.drop_incomplete(_trimmed(spark, data_dir))
-    return feat.labelled(complete).select("id", "severity", "Duration", "Duration_Class")
+    return feat.labelled(complete).select("id", "severity", "Duration", "Duration_Class", *extra)
 
 
 TRAINING_LABELS_SQL = f"""WITH {TRIMMED_SQL}
