@@ -117,15 +117,23 @@ def classify_records(records: DataFrame) -> DataFrame:
     UTF-8 text holding one strict JSON object, and ``no_location`` when it is
     such an object but ``location.lat`` or ``location.lng`` is missing or not a
     number.
+
+    Each value is parsed exactly twice (syntax check, typed decode).  Both
+    parses are produced by a one-row ``inline`` so that filters on ``reason``
+    run on its output instead of being pushed below it, which would re-run the
+    parses inside the filter.
     """
     value = utf8_text(F.col("msg_value"))
-    df = records.withColumn("value", value)
-    well_formed = F.is_valid_utf8(F.col("value")) & is_strict_json_object(F.col("value"))
-    df = df.withColumn("msg", F.when(well_formed, decode_fields(F.col("value"))))
+    parsed = F.struct(
+        (F.is_valid_utf8(value) & is_strict_json_object(value)).alias("_well_formed"),
+        decode_fields(value).alias("_decoded"))
+    df = records.select("*", value.alias("value"), F.inline(F.array(parsed)))
+    well_formed = F.col("_well_formed")
+    df = df.withColumn("msg", F.when(well_formed, F.col("_decoded")))
     has_location = F.col("msg.location.lat").isNotNull() & F.col("msg.location.lng").isNotNull()
     reason = (F.when(~well_formed, F.lit("malformed"))
               .when(~has_location, F.lit("no_location")))
-    return df.withColumn("reason", reason)
+    return df.withColumn("reason", reason).drop("_well_formed", "_decoded")
 
 
 def flat_decoded(df: DataFrame) -> list[Column]:

@@ -33,8 +33,16 @@ def drop_unused(df: DataFrame, cols: Iterable[str] = UNUSED_COLUMNS) -> DataFram
 
 
 def with_parsed_times(df: DataFrame, start: str = "start_time", end: str = "end_time") -> DataFrame:
-    """Add ``Start_TS`` and ``End_TS`` parsed from the wall-clock text columns."""
-    return df.withColumns({"Start_TS": times.parse_time(start), "End_TS": times.parse_time(end)})
+    """Add ``Start_TS`` and ``End_TS`` parsed from the wall-clock text columns.
+
+    The two parses come out of a one-row ``inline``, so each runs once per row:
+    filters on the parsed times (or on durations derived from them) apply to
+    its output instead of being pushed below it, where Catalyst would repeat
+    the parsing inside the filter and again in the projection.
+    """
+    parsed = F.struct(times.parse_time(start).alias("Start_TS"),
+                      times.parse_time(end).alias("End_TS"))
+    return df.select("*", F.inline(F.array(parsed)))
 
 
 def with_duration(df: DataFrame) -> DataFrame:

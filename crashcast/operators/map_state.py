@@ -129,7 +129,8 @@ def recent_events(events: DataFrame, n: int = EVENT_LOG_SIZE) -> DataFrame:
     """The ``n`` newest events, newest first, with ``position`` 1..n.
 
     A top-k: each task keeps its newest ``n`` and one task merges them, so the
-    cost does not grow with the number of messages.
+    cost does not grow with the number of messages.  Columns computed after
+    this step (such as the event text) are computed for ``n`` rows only.
     """
     from pyspark.sql import Window
 

@@ -53,16 +53,13 @@ def exact_quantile(df: DataFrame, col: str, p: float = 0.99, band_error: float =
               .groupBy(F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("band_value"),
                        "rows", "k")
               .agg(F.count(F.lit(1)).alias("n")))
-    below = (banded.filter(F.col("band_value").isNull())
-             .select("rows", "k", F.col("n").alias("below")))
-    inside = banded.filter(F.col("band_value").isNotNull()).select("band_value", "n", "rows", "k")
-    # ``rows`` and ``k`` are single values, so this window holds only the band.
-    running = Window.partitionBy("rows", "k").orderBy("band_value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = (inside.join(F.broadcast(below.select("rows", "below")), "rows", "left")
-              .withColumn("at_most", F.coalesce(F.col("below"), F.lit(0))
-                          + F.sum("n").over(running)))
-    return (ranked.filter(F.col("at_most") >= F.col("k"))
+    # The NULL group counts every row below the band and sorts first, so the
+    # running sum at a band value is the number of rows at or below it.  The
+    # window's only group is the single (rows, k) pair and holds just the band.
+    running = Window.partitionBy("rows", "k").orderBy(F.col("band_value").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = banded.withColumn("at_most", F.sum("n").over(running))
+    return (ranked.filter(F.col("band_value").isNotNull() & (F.col("at_most") >= F.col("k")))
             .groupBy("rows").agg(F.min("band_value").alias(out))
             .select(F.lit(float(p)).alias("p"), "rows", out))
 

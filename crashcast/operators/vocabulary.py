@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashcast.functions.codes import fill_missing_category
+from crashcast.session import work_dir
 
 OTHER = "Other"
 NULL_TOKEN = "NULL"
@@ -87,10 +88,14 @@ def top_values(counts: DataFrame, value_col: str, n: int, count_col: str = "rows
 def learn_vocabularies(df: DataFrame, specs: Sequence[VocabularySpec] = DEFAULT_SPECS) -> DataFrame:
     """All vocabularies in one pass over ``df``: ``(column_name, rank, value, rows)``.
 
-    The stacked counts are shared by every column's top-k; Spark reuses the one
-    aggregation's shuffle for all of them.
+    The stacked counts (one row per distinct value, not per input row) are
+    computed once and checkpointed to the shared work folder; each column's
+    top-k then reads them.  Without the checkpoint Catalyst pushes each
+    column's filter below the aggregation and scans the input once per column.
+    Runs one job now; the returned table is small and cheap to read.
     """
-    counts = stacked_value_counts(df, specs)
+    work_dir(df.sparkSession)
+    counts = stacked_value_counts(df, specs).checkpoint(eager=True)
     parts = [
         top_values(counts.filter(F.col("column_name") == s.column), "value", s.n)
         .select("column_name", "rank", "value", "rows")

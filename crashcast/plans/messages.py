@@ -223,5 +223,6 @@ FROM cells GROUP BY cell_lat, cell_lng"""
 
 def recent_events(spark: SparkSession, data_dir: str, n: int = map_state.EVENT_LOG_SIZE) -> DataFrame:
     """The 50 newest messages of known severity, newest first."""
-    return map_state.recent_events(_described(spark, data_dir), n).select(
+    known = _displayed(spark, data_dir).filter("known")
+    return map_state.describe(map_state.recent_events(known, n)).select(
         "position", *KEY, "emitted_at", "summary")

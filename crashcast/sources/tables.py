@@ -21,13 +21,33 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (no inference)."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one table with its declared schema (no inference).
+
+    With ``spread``, a table that lands in fewer scan partitions than the
+    session has cores is spread over the cores (see :func:`spread_narrow`).
+    """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread_narrow(df) if spread else df
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over the cores when its scan has fewer partitions.
+
+    A small table stored as one file with one row group scans as one task,
+    leaving every per-row step (time parsing, JSON decoding, scoring) on one
+    core.  Large inputs already split into many scan partitions, and for them
+    this is a no-op, so no shuffle is added at scale.  The check plans the scan
+    only; it reads no data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -138,7 +138,9 @@ def start_event_log(records: DataFrame, log_dir: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = map_state.with_display_fields(pm.decoded_from(batch)).filter("known")
-        events = map_state.describe(decoded).select(*pm.KEY, "emitted_at", "summary")
+        # Describe only this batch's newest n: no older event can enter the log.
+        newest = map_state.recent_events(decoded, n)
+        events = map_state.describe(newest).select(*pm.KEY, "emitted_at", "summary")
         versions = sinks.read_batches(spark, log_dir)
         if versions is not None:
             earlier = versions.filter(F.col(sinks.BATCH_COL) < batch_id)
