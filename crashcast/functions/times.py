@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Wall-clock layout of start and end times; an optional fraction of up to nine
-# digits is accepted (the reference's layout had none and failed on it).
+# digits is accepted, since exported times often carry ".000000000".
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"
 
 # Traffic hour bands: (first hour, last hour, traffic factor, twilight, risk factor).

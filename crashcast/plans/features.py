@@ -62,9 +62,8 @@ def with_calendar(df: DataFrame, start: str = "Start_TS") -> DataFrame:
 
 def with_weather_time(df: DataFrame, observed: str | None = "weather_timestamp",
                       start: str = "Start_TS") -> DataFrame:
-    """Weather_Hour (hour) and Weather_Day (the month, a name kept from the original
-    model) of the weather observation; the start time stands in when the input has
-    no observation column."""
+    """Weather_Hour (hour) and Weather_Day (the month, despite its name) of the weather
+    observation; the start time stands in when the input has no observation column."""
     src = F.col(observed) if observed and observed in df.columns else F.col(start)
     return df.withColumns({"Weather_Hour": F.hour(src), "Weather_Day": F.month(src)})
 

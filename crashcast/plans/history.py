@@ -322,7 +322,7 @@ trimmed AS (SELECT * FROM positive
 TRIM_DURATION_OUTLIERS_SQL = f"WITH {TRIMMED_SQL} SELECT id, Duration FROM trimmed"
 
 
-def reference_quantile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def coarse_quantile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim at an approximate 0.99 quantile with a coarse 0.01 rank error (nearly a no-op)."""
     positive = _positive(spark, data_dir)
     cut = quantiles.approx_quantile(positive, "Duration", 0.99, 0.01, out="quantile")
