@@ -40,6 +40,9 @@ def work_dir(spark: SparkSession) -> str:
     configured = conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    key = id(spark.sparkContext)
+    if key in _LOCAL_WORK_DIRS:
+        return _LOCAL_WORK_DIRS[key]
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -47,7 +50,6 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at storage shared by all executors"
         )
-    key = id(spark.sparkContext)
     if key not in _LOCAL_WORK_DIRS:
         folder = tempfile.mkdtemp(prefix="crashcast-")
         spark.sparkContext.setCheckpointDir(folder)

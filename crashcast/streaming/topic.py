@@ -110,12 +110,24 @@ def start_location_state(records: DataFrame, state_dir: str, rejects_dir: str, c
 
 
 def read_location_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return sinks.latest_per_key(spark.read.parquet(state_dir), ["lat", "lng"])
+    """The state table: per location, its row from the latest batch that changed it."""
+    return sinks.read_upserts(spark, state_dir, ["lat", "lng"])
+
+
+def compact_location_state(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the state's update log into a snapshot so reads skip older batches."""
+    return sinks.compact_upserts(spark, state_dir, ["lat", "lng"])
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def latest_by_location_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-location map state maintained from the topic stream; returns the state table."""
     out = new_run_dir(spark, "latest_by_location_stream")
+    # Keyed state grows with the number of locations: keep it in RocksDB rather
+    # than on the JVM heap.  The provider is fixed in a checkpoint at its first start.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     for q in start_location_state(_topic(spark, data_dir), f"{out}/state", f"{out}/rejects",
                                   f"{out}/_checkpoint", trigger={"availableNow": True}):
         sinks.finish(q)
@@ -141,11 +153,9 @@ def start_event_log(records: DataFrame, log_dir: str, checkpoint: str,
         # Describe only this batch's newest n: no older event can enter the log.
         newest = map_state.recent_events(decoded, n)
         events = map_state.describe(newest).select(*pm.KEY, "emitted_at", "summary")
-        versions = sinks.read_batches(spark, log_dir)
-        if versions is not None:
-            earlier = versions.filter(F.col(sinks.BATCH_COL) < batch_id)
-            previous = sinks.latest_version(earlier).select(*pm.KEY, "emitted_at", "summary")
-            events = events.unionByName(previous)
+        previous = sinks.latest_version(spark, log_dir, below=batch_id)
+        if previous is not None:
+            events = events.unionByName(previous.select(*pm.KEY, "emitted_at", "summary"))
         log = map_state.recent_events(events, n).select(*cols)
         sinks.write_batch(log, log_dir, batch_id)
 
@@ -154,7 +164,11 @@ def start_event_log(records: DataFrame, log_dir: str, checkpoint: str,
 
 
 def read_event_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return sinks.latest_version(spark.read.parquet(log_dir))
+    """The event log as of the latest merged batch."""
+    log = sinks.latest_version(spark, log_dir)
+    if log is None:
+        raise FileNotFoundError(f"no event log under {log_dir}")
+    return log
 
 
 def recent_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,3 +48,10 @@ def test_enrichment_broadcasts_lookups(spark, sf0001):
 def test_positive_duration_filter_reaches_scan_columns_only(spark, sf0001):
     plan = _plan(history.positive_durations(spark, sf0001))
     assert "ReadSchema: struct<id:string,start_time:string,end_time:string>" in plan
+
+
+def test_work_dir_is_stable(spark):
+    from crashcast.session import model_dir, work_dir
+    assert work_dir(spark) == work_dir(spark)
+    assert model_dir(spark, "/data/a") == model_dir(spark, "/data/a/")
+    assert model_dir(spark, "/data/a") != model_dir(spark, "/data/b")

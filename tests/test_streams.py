@@ -44,7 +44,10 @@ def test_topic_streams_survive_restarts(spark, sf0001):
     state, log, rejects, consumed = (f"{work}/state", f"{work}/log", f"{work}/rejects",
                                      f"{work}/consumed")
     once = {"availableNow": True}
-    for upto in (2, 4):
+    for upto in (2, 3, 4):
+        if upto == 3:
+            # Compact between runs: later batches merge onto the snapshot.
+            stream_topic.compact_location_state(spark, state)
         _feed(spark, parts, feed, upto)
         source = stream_parquet(spark, feed, TOPIC_RECORDS, max_files_per_trigger=1)
         for q in stream_topic.start_location_state(source, state, rejects, f"{work}/ck_state", once):
@@ -55,6 +58,10 @@ def test_topic_streams_survive_restarts(spark, sf0001):
     def rows(df):
         return sorted(tuple(r) for r in df.collect())
 
+    assert rows(stream_topic.read_location_state(spark, state)) == rows(
+        messages.latest_by_location(spark, sf0001))
+    # Compacting changes what is read, not the result.
+    assert stream_topic.compact_location_state(spark, state) is not None
     assert rows(stream_topic.read_location_state(spark, state)) == rows(
         messages.latest_by_location(spark, sf0001))
     assert rows(stream_topic.read_event_log(spark, log)) == rows(messages.recent_events(spark, sf0001))
