@@ -15,15 +15,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _small(relative_error: float) -> float:
+    # Below this many rows the sketch's rank error (relative_error * n) is
+    # under four ranks, where Spark's sketch can miss its target by one rank;
+    # such inputs are small enough to answer exactly.
+    return 4.0 / relative_error
+
+
 def approx_quantile(df: DataFrame, col: str, p: float = 0.99, relative_error: float = 1e-4,
                     out: str = "quantile") -> DataFrame:
     """One row ``(p, rows, <out>)``: a value of ``col`` within ``relative_error * n`` ranks
-    of the ``p`` quantile; empty when there are no rows."""
+    of the ``p`` quantile; empty when there are no rows.
+
+    One pass with a mergeable sketch.  Inputs too small for the sketch's error
+    to cover a whole rank get the exact answer instead (decided on the row
+    count from that pass).
+    """
     accuracy = max(1, int(math.ceil(1.0 / relative_error)))
-    return (df.agg(F.count(F.lit(1)).alias("rows"),
-                   F.percentile_approx(F.col(col), p, accuracy).alias(out))
-            .filter(F.col("rows") > 0)
-            .select(F.lit(float(p)).alias("p"), "rows", out))
+    data = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
+    row = data.agg(F.count(F.lit(1)).alias("rows"),
+                   F.percentile_approx("v", p, accuracy).alias(out)).collect()[0]
+    spark = df.sparkSession
+    schema = f"p double, rows bigint, {out} double"
+    if row["rows"] == 0:
+        return spark.createDataFrame([], schema)
+    if row["rows"] < _small(relative_error):
+        return exact_quantile(df, col, p, relative_error, out)
+    return spark.createDataFrame([(float(p), row["rows"], float(row[out]))], schema)
 
 
 def exact_quantile(df: DataFrame, col: str, p: float = 0.99, band_error: float = 1e-4,
@@ -31,7 +49,8 @@ def exact_quantile(df: DataFrame, col: str, p: float = 0.99, band_error: float =
     """One row ``(p, rows, <out>)`` with the exact discrete ``p`` quantile of ``col``.
 
     Pass 1 counts the rows and sketches two quantiles ``3 * band_error`` on
-    either side of ``p``; their rank guarantee puts the answer between them.
+    either side of ``p``; their rank guarantee puts the answer between them
+    (for inputs too small for that guarantee the band is the whole range).
     Pass 2 counts the rows below the band in one number and the values inside
     it one by one; a running sum over that small band finds the answer.
     Rows where ``col`` is NULL are ignored.
@@ -40,13 +59,16 @@ def exact_quantile(df: DataFrame, col: str, p: float = 0.99, band_error: float =
     accuracy = max(1, int(math.ceil(1.0 / band_error)))
     lo_p = max(0.0, p - 3 * band_error)
     hi_p = min(1.0, p + 3 * band_error)
+    small = F.col("rows") < F.lit(_small(band_error))
     bounds = (data.agg(F.count(F.lit(1)).alias("rows"),
+                       F.min("v").alias("v_min"), F.max("v").alias("v_max"),
                        F.percentile_approx("v", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy)
                        .alias("b"))
               .filter(F.col("rows") > 0)
               .select("rows",
                       F.ceil(F.lit(p) * F.col("rows")).alias("k"),
-                      F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi")))
+                      F.when(small, F.col("v_min")).otherwise(F.col("b")[0]).alias("lo"),
+                      F.when(small, F.col("v_max")).otherwise(F.col("b")[1]).alias("hi")))
     # One-row table: a broadcast of proven size.
     banded = (data.crossJoin(F.broadcast(bounds))
               .filter(F.col("v") <= F.col("hi"))
@@ -55,7 +77,8 @@ def exact_quantile(df: DataFrame, col: str, p: float = 0.99, band_error: float =
               .agg(F.count(F.lit(1)).alias("n")))
     # The NULL group counts every row below the band and sorts first, so the
     # running sum at a band value is the number of rows at or below it.  The
-    # window's only group is the single (rows, k) pair and holds just the band.
+    # window's only group is the single (rows, k) pair and holds the band's
+    # distinct values (all distinct values only for inputs below 4 / band_error rows).
     running = Window.partitionBy("rows", "k").orderBy(F.col("band_value").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = banded.withColumn("at_most", F.sum("n").over(running))

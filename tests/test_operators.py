@@ -95,3 +95,17 @@ def test_metrics_match_mllib_evaluator(spark):
     assert got["weighted_f1"] == pytest.approx(ev.evaluate(df, {ev.metricName: "f1"}))
     assert got["weighted_recall"] == pytest.approx(got["accuracy"])
     assert got["rows"] == 500
+
+
+@pytest.mark.parametrize("p", [0.5, 0.99, 0.9999])
+def test_exact_quantile_on_the_sketch_path(spark, p):
+    df = spark.range(60_000).select(
+        (F.pmod(F.xxhash64("id"), F.lit(5000)) / F.lit(7.0)).alias("d"))
+    values = [r["d"] for r in df.collect()]
+    row = quantiles.exact_quantile(df, "d", p).collect()[0]
+    assert row["quantile"] == _discrete_quantile(values, p)
+    approx = quantiles.approx_quantile(df, "d", p, 1e-3).collect()[0]["quantile"]
+    target = math.ceil(p * len(values))
+    below = sum(v < approx for v in values)
+    at_most = sum(v <= approx for v in values)
+    assert below - 1e-3 * len(values) <= target <= at_most + 1e-3 * len(values)
