@@ -50,7 +50,7 @@ def value_counts(df: DataFrame, col: str, count_col: str = "count") -> DataFrame
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def _spec_value(spec: VocabularySpec) -> Column:
+def spec_value(spec: VocabularySpec) -> Column:
     c = F.col(spec.column)
     return fill_missing_category(c, spec.null_token) if spec.null_token else c
 
@@ -64,7 +64,7 @@ def stacked_value_counts(df: DataFrame, specs: Sequence[VocabularySpec] = DEFAUL
     distinct value per task rather than one per input row.
     """
     pairs = F.array(*[
-        F.struct(F.lit(s.column).alias("column_name"), _spec_value(s).cast("string").alias("value"))
+        F.struct(F.lit(s.column).alias("column_name"), spec_value(s).cast("string").alias("value"))
         for s in specs
     ])
     return (df.select(F.explode(pairs).alias("p"))
@@ -126,14 +126,16 @@ def collapse_rare(c: Column, values: Sequence[str], other: str = OTHER) -> Colum
     return F.when(c.isin(list(values)), c).otherwise(F.lit(other))
 
 
+def cleaned_columns(lists: dict[str, list[str]],
+                    specs: Sequence[VocabularySpec] = DEFAULT_SPECS) -> dict[str, Column]:
+    """Each spec's cleaned column, from vocabulary lists already on the driver."""
+    return {s.cleaned: collapse_rare(spec_value(s), lists.get(s.column, [])) for s in specs}
+
+
 def apply_vocabularies(df: DataFrame, vocabulary: DataFrame,
                        specs: Sequence[VocabularySpec] = DEFAULT_SPECS) -> DataFrame:
     """Add each spec's cleaned column from a learned vocabulary."""
-    lists = vocabulary_lists(vocabulary)
-    return df.withColumns({
-        s.cleaned: collapse_rare(_spec_value(s), lists.get(s.column, []))
-        for s in specs
-    })
+    return df.withColumns(cleaned_columns(vocabulary_lists(vocabulary), specs))
 
 
 def save_vocabulary(vocabulary: DataFrame, path: str) -> DataFrame:

@@ -106,10 +106,7 @@ def feature_table(df: DataFrame, vocab_lists: dict[str, list[str]],
     out = with_calendar(df)
     out = with_weather_time(out, observed)
     out = out.withColumn("Junction_Bin", codes.flag_bit(F.col("junction")))
-    out = out.withColumns({
-        s.cleaned: vocabulary.collapse_rare(vocabulary._spec_value(s), vocab_lists.get(s.column, []))
-        for s in vocabulary.DEFAULT_SPECS
-    })
+    out = out.withColumns(vocabulary.cleaned_columns(vocab_lists))
     out = with_snapped_coordinates(out)
     return out.select(*keep, *FEATURE_COLUMNS, *labels)
 

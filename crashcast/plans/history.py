@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from crashcast.functions import codes, numbers, times
 from crashcast.operators import cleaning, enrich, quantiles, split, vocabulary
-from crashcast.operators.lookups import left_lookup
 from crashcast.plans import features as feat
 from crashcast.session import model_dir, use_utc, work_dir, path_key
 from crashcast.sources.tables import read_table
@@ -397,11 +396,7 @@ WHERE rn <= CASE column_name WHEN 'weather_condition' THEN 30 ELSE 128 END"""
 
 def _cleaned_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     trimmed = _trimmed(spark, data_dir)
-    lists = vocabulary.vocabulary_lists(vocabulary.learn_vocabularies(trimmed))
-    return trimmed.withColumns({
-        s.cleaned: vocabulary.collapse_rare(vocabulary._spec_value(s), lists.get(s.column, []))
-        for s in vocabulary.DEFAULT_SPECS
-    })
+    return vocabulary.apply_vocabularies(trimmed, vocabulary.learn_vocabularies(trimmed))
 
 
 def collapse_rare_cities_streets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,12 +21,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+# Tables whose rows feed per-row work (parsing, decoding, scoring); the small
+# lookups are broadcast instead and are never spread.
+ROW_TABLES = {"accident_history", "incoming_accidents", "prediction_messages"}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool | None = None) -> DataFrame:
     """Read one table with its declared schema (no inference).
 
-    With ``spread``, a table that lands in fewer scan partitions than the
-    session has cores is spread over the cores (see :func:`spread_narrow`).
+    With ``spread`` (the default for the large row tables), a table that lands
+    in fewer scan partitions than the session has cores is spread over the
+    cores (see :func:`spread_narrow`).
     """
+    if spread is None:
+        spread = name in ROW_TABLES
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
