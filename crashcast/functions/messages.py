@@ -65,9 +65,16 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(1_000_000.0)
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59, the timestamp range.
+MIN_EPOCH_SECONDS = -62135596800.0
+MAX_EPOCH_SECONDS = 253402300799.0
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
-    """Epoch seconds (double) to a timestamp, to the nearest microsecond."""
-    return F.timestamp_micros(F.round(seconds * F.lit(1_000_000.0)).cast("long"))
+    """Epoch seconds (double) to a timestamp, to the nearest microsecond; NULL outside
+    the timestamp range."""
+    in_range = seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+    return F.when(in_range, F.timestamp_micros(F.round(seconds * F.lit(1_000_000.0)).cast("long")))
 
 
 def nest_message(df: DataFrame) -> Column:
@@ -90,9 +97,15 @@ def encode_json(message: Column) -> Column:
 
 
 def utf8_text(raw: Column) -> Column:
+    """Bytes as a string, unchecked (see :func:`readable_text` for display)."""
     return raw.cast("string")
 
 
+def readable_text(raw: Column) -> Column:
+    """Bytes as UTF-8 text, invalid sequences replaced by U+FFFD (never an error)."""
+    return F.make_valid_utf8(raw.cast("string"))
+
+
 def is_strict_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one strict JSON object.
 

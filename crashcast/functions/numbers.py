@@ -59,8 +59,12 @@ def fixed_decimals(c: Column, digits: int) -> Column:
     frac = units - whole * F.lit(scale)
     text = F.format_string(f"%d.%0{digits}d", whole, frac)
     signed = F.when(c < 0, F.concat(F.lit("-"), text)).otherwise(text)
+    # Beyond 1e14 the scaled value no longer fits the exact integer path; such
+    # values have no fraction worth rounding, so plain formatting is exact enough.
     return (F.when(c.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(c), F.lit("NaN")).otherwise(signed))
+            .when(F.isnan(c), F.lit("NaN"))
+            .when(F.abs(c) >= F.lit(1e14), F.format_string(f"%.{digits}f", c))
+            .otherwise(signed))
 
 
 def number_text(c: Column) -> Column:

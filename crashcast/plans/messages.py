@@ -30,7 +30,7 @@ def rejects_from(records: DataFrame) -> DataFrame:
     """Records that are malformed or carry no location, with the reason and the raw text."""
     c = classified_records(records)
     return c.filter(F.col("reason").isNotNull()).select(
-        *KEY, "reason", F.decode(F.col("msg_value"), "UTF-8").alias("raw"))
+        *KEY, "reason", msg.readable_text(F.col("msg_value")).alias("raw"))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crashcast.functions import messages as msg
 from crashcast.operators import map_state
 from crashcast.plans import messages as pm
 from crashcast.session import new_run_dir, use_utc
@@ -30,7 +31,7 @@ def start_consumer(records: DataFrame, out_dir: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Copy every topic record, value as UTF-8 text, into an exactly-once file sink."""
     rows = records.select("msg_partition", "msg_offset", "msg_time",
-                          F.decode(F.col("msg_value"), "UTF-8").alias("value"))
+                          msg.readable_text(F.col("msg_value")).alias("value"))
     return (rows.writeStream.format("parquet").option("path", out_dir)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
@@ -57,7 +58,7 @@ def start_relay(records: DataFrame, sink_dirs: Sequence[str], rejects_dir: str,
             for sink in sink_dirs:
                 sinks.write_batch(valid, sink, batch_id)
             rejects = c.filter(F.col("reason").isNotNull()).select(
-                *pm.KEY, "reason", F.decode(F.col("msg_value"), "UTF-8").alias("raw"))
+                *pm.KEY, "reason", msg.readable_text(F.col("msg_value")).alias("raw"))
             sinks.write_batch(rejects, rejects_dir, batch_id)
         finally:
             c.unpersist()

@@ -159,3 +159,24 @@ def test_timestamp_round_trip_to_the_microsecond(spark):
     back = df.select(msg.from_epoch_seconds(msg.epoch_seconds(F.col("t")))).collect()[0][0]
     assert back == dt.datetime(2023, 10, 1, 0, 37, 34, 484256)
     assert not math.isnan(1.0)
+
+
+def test_odd_values_never_fail_a_job(spark):
+    # Made-up topic values for the test: invalid UTF-8 and absurd but valid numbers.
+    from crashcast.plans.messages import decoded_from, rejects_from
+    from crashcast.operators import map_state
+
+    values = [
+        b'\xff\xfe{"location": {"lat": 1, "lng": 2}}',
+        b'{"severity": 1e300, "timestamp": 1e300, "location": {"lat": 1e300, "lng": -2.5}}',
+        b'{"severity": 2.0, "timestamp": -1e20, "location": {"lat": 45.12345, "lng": 2}}',
+    ]
+    df = spark.createDataFrame([(0, i, None, bytearray(v)) for i, v in enumerate(values)],
+                               "msg_partition long, msg_offset long, msg_time timestamp, msg_value binary")
+    rejects = rejects_from(df).collect()
+    assert [r["reason"] for r in rejects] == ["malformed"]
+    assert "�" in rejects[0]["raw"]
+    shown = map_state.describe(map_state.with_display_fields(decoded_from(df))).orderBy("msg_offset").collect()
+    assert [r["severity_rounded"] for r in shown] == [None, 2]
+    assert [r["emitted_at"] for r in shown] == [None, None]
+    assert shown[1]["summary"].startswith("severity 2 (Moderate)")
