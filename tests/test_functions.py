@@ -180,3 +180,19 @@ def test_odd_values_never_fail_a_job(spark):
     assert [r["severity_rounded"] for r in shown] == [None, 2]
     assert [r["emitted_at"] for r in shown] == [None, None]
     assert shown[1]["summary"].startswith("severity 2 (Moderate)")
+
+
+def test_adjusted_end_never_overflows(spark):
+    # Made-up records for the test: a span of millennia and an absurd multiplier.
+    from crashcast.operators import enrich
+
+    df = spark.createDataFrame(
+        [("0001-01-01 00:00:00", "9999-12-31 00:00:00", 1.5),
+         ("2024-01-01 08:00:00", "2024-01-01 09:00:00", 1e300),
+         ("2024-01-01 08:00:00", "2024-01-01 09:00:00", 1.0)],
+        "start_time string, end_time string, traffic_mult double")
+    out = enrich.with_adjusted_end(enrich.with_traffic_period(enrich.with_start_hour(df))).collect()
+    assert out[1]["adjusted_minutes"] is None and out[1]["adjusted_end"] is None
+    assert out[2]["adjusted_minutes"] == 78
+    assert out[2]["adjusted_end"] == dt.datetime(2024, 1, 1, 9, 18)
+    assert out[0]["adjusted_minutes"] is not None
