@@ -51,49 +51,55 @@ def exact_quantile(df: DataFrame, col: str, p: float = 0.99, band_error: float =
     Pass 1 counts the rows and sketches two quantiles ``3 * band_error`` on
     either side of ``p``; their rank guarantee puts the answer between them
     (for inputs too small for that guarantee the band is the whole range).
-    Pass 2 counts the rows below the band in one number and the values inside
-    it one by one; a running sum over that small band finds the answer.
-    Rows where ``col`` is NULL are ignored.
+    The four numbers come back to the driver.  Pass 2 counts the rows below
+    the band in one number and the values inside it one by one; a running sum
+    over that small band finds the answer.  Rows where ``col`` is NULL are
+    ignored; with no rows the result is empty.
     """
+    spark = df.sparkSession
     data = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
     accuracy = max(1, int(math.ceil(1.0 / band_error)))
     lo_p = max(0.0, p - 3 * band_error)
     hi_p = min(1.0, p + 3 * band_error)
-    small = F.col("rows") < F.lit(_small(band_error))
-    bounds = (data.agg(F.count(F.lit(1)).alias("rows"),
-                       F.min("v").alias("v_min"), F.max("v").alias("v_max"),
-                       F.percentile_approx("v", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy)
-                       .alias("b"))
-              .filter(F.col("rows") > 0)
-              .select("rows",
-                      F.ceil(F.lit(p) * F.col("rows")).alias("k"),
-                      F.when(small, F.col("v_min")).otherwise(F.col("b")[0]).alias("lo"),
-                      F.when(small, F.col("v_max")).otherwise(F.col("b")[1]).alias("hi")))
-    # One-row table: a broadcast of proven size.
-    banded = (data.crossJoin(F.broadcast(bounds))
-              .filter(F.col("v") <= F.col("hi"))
-              .groupBy(F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("band_value"),
-                       "rows", "k")
+    stats = data.agg(F.count(F.lit(1)).alias("rows"),
+                     F.min("v").alias("v_min"), F.max("v").alias("v_max"),
+                     F.percentile_approx("v", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy)
+                     .alias("b")).collect()[0]
+    rows = stats["rows"]
+    if rows == 0:
+        return spark.createDataFrame([], f"p double, rows bigint, {out} double")
+    k = math.ceil(p * rows)
+    if rows < _small(band_error):
+        lo, hi = stats["v_min"], stats["v_max"]
+    else:
+        lo, hi = stats["b"]
+    banded = (data.filter(F.col("v") <= F.lit(hi))
+              .groupBy(F.when(F.col("v") >= F.lit(lo), F.col("v")).alias("band_value"))
               .agg(F.count(F.lit(1)).alias("n")))
     # The NULL group counts every row below the band and sorts first, so the
     # running sum at a band value is the number of rows at or below it.  The
-    # window's only group is the single (rows, k) pair and holds the band's
-    # distinct values (all distinct values only for inputs below 4 / band_error rows).
-    running = Window.partitionBy("rows", "k").orderBy(F.col("band_value").asc_nulls_first()) \
+    # window sees only the band's distinct values (all distinct values only for
+    # inputs below 4 / band_error rows), gathered in one task.
+    running = Window.orderBy(F.col("band_value").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = banded.withColumn("at_most", F.sum("n").over(running))
-    return (ranked.filter(F.col("band_value").isNotNull() & (F.col("at_most") >= F.col("k")))
-            .groupBy("rows").agg(F.min("band_value").alias(out))
-            .select(F.lit(float(p)).alias("p"), "rows", out))
+    return (ranked.filter(F.col("band_value").isNotNull() & (F.col("at_most") >= F.lit(k)))
+            .agg(F.min("band_value").alias(out))
+            .select(F.lit(float(p)).alias("p"), F.lit(rows).cast("long").alias("rows"), out))
 
 
-def trim_at(df: DataFrame, col: str, cut: DataFrame, cut_col: str = "quantile") -> DataFrame:
-    """Keep rows whose ``col`` is at most the single value in ``cut``.
+def quantile_value(q: DataFrame, col: str = "quantile") -> float | None:
+    """The single value of a quantile table (None when it is empty)."""
+    rows = q.select(col).collect()
+    return rows[0][0] if rows else None
 
-    With an empty ``cut`` (no rows to learn from) the result is empty.
-    """
-    limit = F.broadcast(cut.select(F.col(cut_col).alias("_cut")))
-    return df.crossJoin(limit).filter(F.col(col) <= F.col("_cut")).drop("_cut")
+
+def trim_at(df: DataFrame, col: str, cut: float | None) -> DataFrame:
+    """Keep rows whose ``col`` is at most ``cut``; with no cut (no rows to learn
+    from) the result is empty."""
+    if cut is None:
+        return df.filter(F.lit(False))
+    return df.filter(F.col(col) <= F.lit(cut))
 
 
 def trim_upper_quantile(df: DataFrame, col: str, p: float = 0.99, relative_error: float = 1e-4,
@@ -102,4 +108,4 @@ def trim_upper_quantile(df: DataFrame, col: str, p: float = 0.99, relative_error
     ``relative_error``)."""
     q = (exact_quantile(df, col, p, out="quantile") if exact
          else approx_quantile(df, col, p, relative_error, out="quantile"))
-    return trim_at(df, col, q)
+    return trim_at(df, col, quantile_value(q))

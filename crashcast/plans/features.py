@@ -83,15 +83,12 @@ def positive_durations(history: DataFrame) -> DataFrame:
 
 def duration_cut(positive: DataFrame, p: float = DURATION_P) -> float | None:
     """The exact ``p`` quantile of ``Duration``: a single fitted value (None without rows)."""
-    rows = quantiles.exact_quantile(positive, "Duration", p).collect()
-    return rows[0]["quantile"] if rows else None
+    return quantiles.quantile_value(quantiles.exact_quantile(positive, "Duration", p))
 
 
 def trim(positive: DataFrame, cut: float | None) -> DataFrame:
     """Keep durations at most the cut; nothing survives when there was no cut."""
-    if cut is None:
-        return positive.filter(F.lit(False))
-    return positive.filter(F.col("Duration") <= F.lit(cut))
+    return quantiles.trim_at(positive, "Duration", cut)
 
 
 def feature_table(df: DataFrame, vocab_lists: dict[str, list[str]],

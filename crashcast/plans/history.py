@@ -168,10 +168,10 @@ def preview_table(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Row count, column names and the first ``n`` rows by id (a top-k, not a sort)."""
     df = _history(spark, data_dir)
     names = F.array(*[F.lit(c) for c in df.columns])
-    total = df.agg(F.count(F.lit(1)).alias("row_count"))
+    total = df.count()
     first = df.select("id", "severity", "start_time", "end_time", "city", "street") \
         .orderBy("id").limit(n)
-    return first.crossJoin(F.broadcast(total)).withColumn("column_names", names)
+    return first.withColumns({"row_count": F.lit(total).cast("long"), "column_names": names})
 
 
 PREVIEW_TABLE_SQL = """
@@ -309,7 +309,7 @@ def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
 def trim_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive durations at most their exact 0.99 quantile."""
     positive = _positive(spark, data_dir)
-    cut = quantiles.exact_quantile(positive, "Duration", 0.99, out="quantile")
+    cut = quantiles.quantile_value(quantiles.exact_quantile(positive, "Duration", 0.99))
     return quantiles.trim_at(positive, "Duration", cut).select("id", "Duration")
 
 
@@ -324,7 +324,7 @@ TRIM_DURATION_OUTLIERS_SQL = f"WITH {TRIMMED_SQL} SELECT id, Duration FROM trimm
 def coarse_quantile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim at an approximate 0.99 quantile with a coarse 0.01 rank error (nearly a no-op)."""
     positive = _positive(spark, data_dir)
-    cut = quantiles.approx_quantile(positive, "Duration", 0.99, 0.01, out="quantile")
+    cut = quantiles.quantile_value(quantiles.approx_quantile(positive, "Duration", 0.99, 0.01))
     return quantiles.trim_at(positive, "Duration", cut).select("id", "Duration")
 
 
