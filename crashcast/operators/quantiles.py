@@ -78,8 +78,11 @@ def exact_quantile(df: DataFrame, col: str, p: float = 0.99, band_error: float =
               .agg(F.count(F.lit(1)).alias("n")))
     # The NULL group counts every row below the band and sorts first, so the
     # running sum at a band value is the number of rows at or below it.  The
-    # window sees only the band's distinct values (all distinct values only for
-    # inputs below 4 / band_error rows), gathered in one task.
+    # window sees only the band's distinct values, gathered in one task: at most
+    # 6 * band_error * n of them in general, and for a value with fixed
+    # resolution (durations in whole seconds) at most the steps inside the
+    # band, whose width shrinks as the input grows.  Inputs below
+    # 4 / band_error rows use the whole range as the band.
     running = Window.orderBy(F.col("band_value").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = banded.withColumn("at_most", F.sum("n").over(running))
