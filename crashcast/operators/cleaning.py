@@ -73,3 +73,16 @@ def select_features(df: DataFrame, features: Sequence[str], labels: Sequence[str
                     keep: Sequence[str] = ()) -> DataFrame:
     """Keep key columns, the features, then the labels."""
     return df.select(*keep, *features, *labels)
+
+
+def preview(df: DataFrame, order_by: Sequence[str], n: int = 20,
+            columns: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order, with the table's row count and column names.
+
+    The rows come from a top-k plan (each task keeps ``n``); the count is one
+    more pass.  ``row_count`` and ``column_names`` repeat on every row.
+    """
+    names = F.array(*[F.lit(c) for c in df.columns])
+    total = df.count()
+    first = df.select(*(columns or df.columns)).orderBy(*order_by).limit(n)
+    return first.withColumns({"row_count": F.lit(total).cast("long"), "column_names": names})

@@ -166,12 +166,8 @@ FROM accident_history"""
 
 def preview_table(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Row count, column names and the first ``n`` rows by id (a top-k, not a sort)."""
-    df = _history(spark, data_dir)
-    names = F.array(*[F.lit(c) for c in df.columns])
-    total = df.count()
-    first = df.select("id", "severity", "start_time", "end_time", "city", "street") \
-        .orderBy("id").limit(n)
-    return first.withColumns({"row_count": F.lit(total).cast("long"), "column_names": names})
+    return cleaning.preview(_history(spark, data_dir), ["id"], n,
+                            ["id", "severity", "start_time", "end_time", "city", "street"])
 
 
 PREVIEW_TABLE_SQL = """

@@ -64,7 +64,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     With a schema, no pass is spent inferring types; without one, types are
     inferred, which costs an extra full scan of the input.
     """
-    reader = spark.read.option("header", "true")
+    # Text is kept exactly as stored: leading and trailing spaces are data.
+    reader = (spark.read.option("header", "true")
+              .option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false"))
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
