@@ -52,8 +52,12 @@ def spread_narrow(df: DataFrame) -> DataFrame:
     this is a no-op, so no shuffle is added at scale.  The check plans the scan
     only; it reads no data.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access: leave the layout to Spark
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
 

@@ -140,6 +140,7 @@ def test_strict_json_classification(spark):
 
 
 def test_message_round_trip(spark):
+    # A made-up message for the test.
     ts = dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
     df = spark.createDataFrame(
         [(2.0, 60, "Medium", 38.123456, -100.5, ts, None, "Fog", "2024-01-02 03:00:00",
