@@ -56,3 +56,13 @@ def test_topic_text_folder_round_trip(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="topic-"), "out")
     write_messages(values, out, fmt="text")
     assert sorted(r[0] for r in spark.read.text(out).collect()) == sorted(r[0] for r in values.collect())
+
+
+def test_command_line_job_writes_its_result(spark, sf0001):
+    from crashcast import cli
+    from crashcast.plans import history
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "out")
+    cli.run_job(spark, "slot_duration_summary", sf0001, out)
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(
+        map(tuple, history.slot_duration_summary(spark, sf0001).collect()))
