@@ -44,6 +44,12 @@ def approx_quantile(df: DataFrame, col: str, p: float = 0.99, relative_error: fl
     return spark.createDataFrame([(float(p), row["rows"], float(row[out]))], schema)
 
 
+# Largest number of rows the final running count may gather in one task.
+BAND_ROW_LIMIT = 1_000_000
+# Sketch points used to narrow a band that is still too large: 0, 0.001, ..., 1.
+_GRID = [i / 1000 for i in range(1001)]
+
+
 def exact_quantile(df: DataFrame, col: str, p: float = 0.99, band_error: float = 1e-4,
                    out: str = "quantile") -> DataFrame:
     """One row ``(p, rows, <out>)`` with the exact discrete ``p`` quantile of ``col``.
@@ -51,10 +57,13 @@ def exact_quantile(df: DataFrame, col: str, p: float = 0.99, band_error: float =
     Pass 1 counts the rows and sketches two quantiles ``3 * band_error`` on
     either side of ``p``; their rank guarantee puts the answer between them
     (for inputs too small for that guarantee the band is the whole range).
-    The four numbers come back to the driver.  Pass 2 counts the rows below
-    the band in one number and the values inside it one by one; a running sum
-    over that small band finds the answer.  Rows where ``col`` is NULL are
-    ignored; with no rows the result is empty.
+    While the band may hold more than ``BAND_ROW_LIMIT`` rows, a narrowing pass
+    counts the rows below it and sketches the band itself on a fine grid,
+    shrinking it around the target rank (by about 400x per pass).  The last
+    pass counts the rows below the band in one number and the values inside it
+    one by one; a running sum over the band finds the answer.  Only fitted
+    scalars reach the driver.  Rows where ``col`` is NULL are ignored; with no
+    rows the result is empty.
     """
     spark = df.sparkSession
     data = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
@@ -73,16 +82,19 @@ def exact_quantile(df: DataFrame, col: str, p: float = 0.99, band_error: float =
         lo, hi = stats["v_min"], stats["v_max"]
     else:
         lo, hi = stats["b"]
+    band_rows = min(rows, math.ceil(8 * band_error * rows))
+    while band_rows > BAND_ROW_LIMIT:
+        lo, hi, narrowed = _narrow(data, lo, hi, k, band_error)
+        if narrowed >= band_rows:  # no progress: take the band as it is
+            break
+        band_rows = narrowed
     banded = (data.filter(F.col("v") <= F.lit(hi))
               .groupBy(F.when(F.col("v") >= F.lit(lo), F.col("v")).alias("band_value"))
               .agg(F.count(F.lit(1)).alias("n")))
     # The NULL group counts every row below the band and sorts first, so the
     # running sum at a band value is the number of rows at or below it.  The
-    # window sees only the band's distinct values, gathered in one task: at most
-    # 6 * band_error * n of them in general, and for a value with fixed
-    # resolution (durations in whole seconds) at most the steps inside the
-    # band, whose width shrinks as the input grows.  Inputs below
-    # 4 / band_error rows use the whole range as the band.
+    # window gathers the band's distinct values in one task: at most
+    # BAND_ROW_LIMIT of them, since the band holds at most that many rows.
     running = Window.orderBy(F.col("band_value").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = banded.withColumn("at_most", F.sum("n").over(running))
@@ -91,6 +103,32 @@ def exact_quantile(df: DataFrame, col: str, p: float = 0.99, band_error: float =
             .select(F.lit(float(p)).alias("p"), F.lit(rows).cast("long").alias("rows"), out))
 
 
+def _narrow(data: DataFrame, lo: float, hi: float, k: int,
+            band_error: float) -> tuple[float, float, int]:
+    """One pass: shrink the band [lo, hi] holding the rank-``k`` value.
+
+    Counts the rows below the band and in it, and sketches the band's values
+    at every grid point; the new band runs between the grid points that
+    bracket the target's position inside the band, widened by three times the
+    sketch error (which exceeds four ranks here, since the band is large).
+    """
+    accuracy = max(1, int(math.ceil(1.0 / band_error)))
+    inside = (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
+    st = data.filter(F.col("v") <= F.lit(hi)).agg(
+        F.count(F.when(F.col("v") < F.lit(lo), 1)).alias("below"),
+        F.count(F.when(inside, 1)).alias("m"),
+        F.percentile_approx(F.when(inside, F.col("v")), F.array(*[F.lit(g) for g in _GRID]),
+                            accuracy).alias("grid")).collect()[0]
+    below, m, grid = st["below"], st["m"], st["grid"]
+    t = (k - below) / m
+    err = max(band_error, 4.0 / m)  # cover the sketch's possible one-rank miss
+    lo_t, hi_t = max(0.0, t - 3 * err), min(1.0, t + 3 * err)
+    j_lo = max(i for i, g in enumerate(_GRID) if g <= lo_t)
+    j_hi = min(i for i, g in enumerate(_GRID) if g >= hi_t)
+    new_rows = math.ceil(((_GRID[j_hi] - _GRID[j_lo]) + 2 * err) * m) + 1
+    return grid[j_lo], grid[j_hi], min(m, new_rows)
+
+
 def quantile_value(q: DataFrame, col: str = "quantile") -> float | None:
     """The single value of a quantile table (None when it is empty)."""
     rows = q.select(col).collect()

@@ -109,3 +109,13 @@ def test_exact_quantile_on_the_sketch_path(spark, p):
     below = sum(v < approx for v in values)
     at_most = sum(v <= approx for v in values)
     assert below - 1e-3 * len(values) <= target <= at_most + 1e-3 * len(values)
+
+
+def test_exact_quantile_narrows_large_bands(spark, monkeypatch):
+    # A continuous column with every value distinct; a small row limit forces narrowing passes.
+    monkeypatch.setattr(quantiles, "BAND_ROW_LIMIT", 200)
+    df = spark.range(200_000).select(F.sin(F.col("id").cast("double")).alias("d"))
+    values = sorted(r["d"] for r in df.collect())
+    for p in (0.5, 0.99):
+        row = quantiles.exact_quantile(df, "d", p, band_error=1e-3).collect()[0]
+        assert row["quantile"] == values[math.ceil(p * len(values)) - 1]
