@@ -116,8 +116,7 @@ def training_rows(trimmed: DataFrame, vocab_lists: dict[str, list[str]],
                   keep: Sequence[str] = ("id",)) -> DataFrame:
     """Complete, labelled feature rows of trimmed history rows."""
     complete = cleaning.drop_incomplete(trimmed)
-    return feature_table(labelled(complete), vocab_lists, keep=keep,
-                         labels=["Duration", "Duration_Class"] + ["severity"])
+    return feature_table(labelled(complete), vocab_lists, keep=keep, labels=["Duration", *LABELS])
 
 
 def missing_inputs(df: DataFrame) -> Column:
