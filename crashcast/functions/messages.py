@@ -77,20 +77,27 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_micros(F.round(seconds * F.lit(1_000_000.0)).cast("long")))
 
 
-def nest_message(df: DataFrame) -> Column:
-    """Nest the flat message columns of ``df`` into the published structure."""
+def nest(cols: dict[str, Column]) -> Column:
+    """Nest flat message columns (by name) into the published structure."""
+    def c(name: str) -> Column:
+        return cols[name].alias(name)
+
     return F.struct(
-        F.col("severity"), F.col("duration"), F.col("duration_name"),
-        F.struct(F.col("lat"), F.col("lng")).alias("location"),
-        epoch_seconds(F.col("emitted_at")).alias("timestamp"),
+        c("severity"), c("duration"), c("duration_name"),
+        F.struct(c("lat"), c("lng")).alias("location"),
+        epoch_seconds(cols["emitted_at"]).alias("timestamp"),
         F.struct(
-            F.col("temperature"), F.col("weather"), F.col("time"),
-            F.col("estimated_duration"), F.col("duration_minutes"),
-            F.col("duration_class"), F.col("city"), F.col("street"),
+            c("temperature"), c("weather"), c("time"), c("estimated_duration"),
+            c("duration_minutes"), c("duration_class"), c("city"), c("street"),
         ).alias("details"),
     )
 
 
+def nest_message(df: DataFrame) -> Column:
+    """Nest the flat message columns of ``df`` into the published structure."""
+    return nest({name: F.col(name) for name in MESSAGE_COLUMNS})
+
+
 def encode_json(message: Column) -> Column:
     """Serialise a message struct as JSON text (NULL fields are left out)."""
     return F.to_json(message)
