@@ -82,8 +82,13 @@ def from_records(spark: SparkSession, records: Iterable, schema: T.StructType) -
     return spark.createDataFrame(list(records), schema)
 
 
+# Files per micro-batch of a file stream: a backlog is drained in bounded
+# batches (``availableNow`` still processes all of it, batch by batch).
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Read a table as a stream of the files that appear under it."""
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name],
                           max_files_per_trigger)
