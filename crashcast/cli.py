@@ -48,7 +48,8 @@ def _options(pairs: list[str]) -> dict[str, str]:
 
 
 def run_job(spark: SparkSession, name: str, data_dir: str, out: str) -> None:
-    JOBS[name](spark, data_dir).write.mode("overwrite").parquet(out)
+    """Write the job's result to ``out``; an existing ``out`` is an error, never replaced."""
+    JOBS[name](spark, data_dir).write.mode("errorifexists").parquet(out)
 
 
 def serve_scoring(spark: SparkSession, data_dir: str, source: str, out: str,
