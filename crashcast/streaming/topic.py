@@ -143,8 +143,9 @@ def start_event_log(records: DataFrame, log_dir: str, checkpoint: str,
     """Keep the newest ``n`` known-severity events, merging each batch with the previous log.
 
     Version ``b`` of the log is computed from the latest version before ``b``
-    and batch ``b``'s events, and written to its own folder; replaying batch
-    ``b`` recomputes the same version, so entries are never duplicated.
+    and batch ``b``'s events, and replaces the older of two slots; replaying
+    batch ``b`` recomputes the same version from the other slot, so entries are
+    never duplicated and the log's storage stays constant.
     """
     cols = ["position", *pm.KEY, "emitted_at", "summary"]
 
@@ -158,7 +159,7 @@ def start_event_log(records: DataFrame, log_dir: str, checkpoint: str,
         if previous is not None:
             events = events.unionByName(previous.select(*pm.KEY, "emitted_at", "summary"))
         log = map_state.recent_events(events, n).select(*cols)
-        sinks.write_batch(log, log_dir, batch_id)
+        sinks.write_slot(log, log_dir, batch_id)
 
     return (records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"})).start())

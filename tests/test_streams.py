@@ -65,6 +65,7 @@ def test_topic_streams_survive_restarts(spark, sf0001):
     assert rows(stream_topic.read_location_state(spark, state)) == rows(
         messages.latest_by_location(spark, sf0001))
     assert rows(stream_topic.read_event_log(spark, log)) == rows(messages.recent_events(spark, sf0001))
+    assert sorted(n for n in os.listdir(log) if not n.startswith((".", "_"))) == ["slot=0", "slot=1"]
     got = spark.read.parquet(consumed)
     assert got.count() == records.count() == got.select("msg_partition", "msg_offset").distinct().count()
     assert spark.read.parquet(rejects).count() == messages.message_rejects(spark, sf0001).count()
