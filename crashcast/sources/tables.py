@@ -26,6 +26,11 @@ def table_path(data_dir: str, name: str) -> str:
 ROW_TABLES = {"accident_history", "incoming_accidents", "prediction_messages"}
 
 
+# A narrow input is spread over at most this many partitions: enough to use a
+# small cluster fully, without splitting a small table into thousands of tasks.
+SPREAD_MAX_PARTITIONS = 256
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool | None = None) -> DataFrame:
     """Read one table with its declared schema (no inference).
 
@@ -53,13 +58,13 @@ def spread_narrow(df: DataFrame) -> DataFrame:
     only; it reads no data.
     """
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
+        target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
         partitions = df.rdd.getNumPartitions()
     except Exception:  # a session without RDD access: leave the layout to Spark
         return df
-    if partitions >= cores:
+    if partitions >= target:
         return df
-    return df.repartition(cores)
+    return df.repartition(target)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
