@@ -14,7 +14,7 @@ from crashcast.functions import messages as msg
 from crashcast.operators import map_state
 from crashcast.plans import messages as pm
 from crashcast.session import new_run_dir, use_utc
-from crashcast.sources.tables import table_path
+from crashcast.sources.tables import spread_narrow, table_path
 from crashcast.sources.topic import stream_topic
 from crashcast.streaming import sinks
 
@@ -52,7 +52,7 @@ def start_relay(records: DataFrame, sink_dirs: Sequence[str], rejects_dir: str,
                 trigger: dict | None = None) -> StreamingQuery:
     """Pass each valid message's original text to every sink; rejects go aside."""
     def relay(batch: DataFrame, batch_id: int) -> None:
-        c = pm.classified_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        c = pm.classified_records(spread_narrow(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = c.filter(F.col("reason").isNull()).select(*pm.KEY, "value")
             for sink in sink_dirs:
@@ -151,7 +151,7 @@ def start_event_log(records: DataFrame, log_dir: str, checkpoint: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = map_state.with_display_fields(pm.decoded_from(batch)).filter("known")
+        decoded = map_state.with_display_fields(pm.decoded_from(spread_narrow(batch))).filter("known")
         # Describe only this batch's newest n: no older event can enter the log.
         newest = map_state.recent_events(decoded, n)
         events = map_state.describe(newest).select(*pm.KEY, "emitted_at", "summary")
