@@ -105,7 +105,7 @@ def feature_table(df: DataFrame, vocab_lists: dict[str, list[str]],
     out = out.withColumn("Junction_Bin", codes.flag_bit(F.col("junction")))
     out = out.withColumns(vocabulary.cleaned_columns(vocab_lists))
     out = with_snapped_coordinates(out)
-    return out.select(*keep, *FEATURE_COLUMNS, *labels)
+    return cleaning.select_features(out, FEATURE_COLUMNS, labels=labels, keep=keep)
 
 
 def labelled(trimmed: DataFrame) -> DataFrame:
