@@ -58,3 +58,40 @@ def test_duration_class_and_severity_rounding(spark, xs):
             continue
         assert cls == sum(x > b for b in codes.DURATION_BOUNDS)
         assert rounded == math.floor(x + 0.5)
+
+
+text = st.one_of(st.none(), st.text(max_size=40))
+messages_strategy = st.lists(st.tuples(
+    st.floats(min_value=0, max_value=4, allow_nan=False), st.integers(0, 4),
+    st.floats(min_value=-90, max_value=90, allow_nan=False),
+    st.floats(min_value=-180, max_value=180, allow_nan=False),
+    st.one_of(st.none(), st.floats(min_value=-80, max_value=130, allow_nan=False)),
+    text, text, text, text), min_size=1, max_size=50)
+
+
+@settings(max_examples=15, deadline=None)
+@given(messages_strategy)
+def test_messages_survive_encoding_and_strict_decoding(spark, rows):
+    # Made-up messages with arbitrary text, to exercise escaping.
+    import datetime as dt
+
+    from crashcast.functions import messages as msg
+
+    emitted = dt.datetime(2024, 3, 1, 12, 0, 0, 123456)
+    data = [(i, sev, cls, lat, lng, temp, weather, time_text, city, street)
+            for i, (sev, cls, lat, lng, temp, weather, time_text, city, street) in enumerate(rows)]
+    df = spark.createDataFrame(
+        data, "record_id long, sev double, cls int, lat double, lng double, temp double, "
+              "weather string, time_text string, city string, street string")
+    flat = df.select("record_id", *msg.message_columns(
+        severity=F.col("sev"), duration_class=F.col("cls"), emitted_at=F.lit(emitted),
+        lat=F.col("lat"), lng=F.col("lng"), temperature=F.col("temp"), weather=F.col("weather"),
+        time_text=F.col("time_text"), city=F.col("city"), street=F.col("street")))
+    topic = flat.select(F.lit(0).cast("long").alias("msg_partition"),
+                        F.col("record_id").alias("msg_offset"),
+                        F.lit(None).cast("timestamp").alias("msg_time"),
+                        msg.encode_json(msg.nest_message(flat)).cast("binary").alias("msg_value"))
+    classified = msg.classify_records(topic)
+    assert classified.filter(F.col("reason").isNotNull()).count() == 0
+    back = classified.select(F.col("msg_offset").alias("record_id"), *msg.flat_decoded(classified))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, flat.collect()))
