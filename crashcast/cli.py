@@ -73,9 +73,10 @@ def serve_map_state(spark: SparkSession, topic: str, out: str, trigger_seconds:
                     kafka: dict[str, str]) -> None:
     from crashcast.session import use_utc
     from crashcast.sources.topic import stream_topic
-    from crashcast.streaming.topic import start_event_log, start_location_state
+    from crashcast.streaming.topic import ROCKSDB_PROVIDER, start_event_log, start_location_state
 
     use_utc(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     records = (stream_topic(spark, fmt="kafka", options=kafka) if kafka
                else stream_topic(spark, topic))
     trigger = {"processingTime": f"{trigger_seconds} seconds"}

@@ -15,7 +15,7 @@ from crashcast.operators import map_state
 from crashcast.plans import messages as pm
 from crashcast.session import new_run_dir, use_utc
 from crashcast.sources.tables import spread_narrow, table_path
-from crashcast.sources.topic import stream_topic
+from crashcast.sources.topic import stream_topic, write_messages
 from crashcast.streaming import sinks
 
 
@@ -48,15 +48,22 @@ def consume_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- relay ---------------------------------------------------------------------
 
 
-def start_relay(records: DataFrame, sink_dirs: Sequence[str], rejects_dir: str, checkpoint: str,
-                trigger: dict | None = None) -> StreamingQuery:
-    """Pass each valid message's original text to every sink; rejects go aside."""
+def start_relay(records: DataFrame, sink_dirs: Sequence[str | dict[str, str]], rejects_dir: str,
+                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Pass each valid message's original text to every sink; rejects go aside.
+
+    A sink is a folder (rows keyed by topic position, one folder per batch id)
+    or a dict of Kafka options (the value is republished unkeyed; at least once).
+    """
     def relay(batch: DataFrame, batch_id: int) -> None:
         c = pm.classified_records(spread_narrow(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = c.filter(F.col("reason").isNull()).select(*pm.KEY, "value")
             for sink in sink_dirs:
-                sinks.write_batch(valid, sink, batch_id)
+                if isinstance(sink, dict):
+                    write_messages(valid, fmt="kafka", options=sink)
+                else:
+                    sinks.write_batch(valid, sink, batch_id)
             rejects = c.filter(F.col("reason").isNotNull()).select(
                 *pm.KEY, "reason", msg.readable_text(F.col("msg_value")).alias("raw"))
             sinks.write_batch(rejects, rejects_dir, batch_id)
