@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.llm import packing, pii, secret_scan, shards, simhash, url_filter
+from crashcast.llm import decontaminate, packing, pii, quality, secret_scan, shards, simhash, url_filter
 from crashcast.llm.common import read, saved, span_list
 
 
@@ -80,3 +80,18 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.filter("spans", lambda s: s["kind"] != "context")
     return found.select("doc_id", *(_count("spans", k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")),
                         _digest(known).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, word for word or with other numbers, names and units."""
+    leaks = decontaminate.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return leaks.drop("text_hash")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality verdict of every document from its text, its source and its language section.
+
+    Sources are hosts, and each source keeps one path per language.
+    """
+    judged = quality.judge_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    return judged.drop("text_hash")
