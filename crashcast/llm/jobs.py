@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.llm import decontaminate, packing, pii, quality, secret_scan, shards, simhash, url_filter
+from crashcast.llm import decontaminate, packing, pii, quality, repeats, secret_scan, shards, simhash, url_filter
 from crashcast.llm.common import read, saved, span_list
 
 
@@ -95,3 +95,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     judged = quality.judge_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
     return judged.drop("text_hash")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur again anywhere."""
+    stripped = repeats.remove_repeats(read(spark, data_dir, "documents"))
+    lengths = F.transform("removed", lambda s: s["end"] - s["start"])
+    return stripped.select("doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+                           F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
