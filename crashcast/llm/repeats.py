@@ -90,6 +90,9 @@ class Parser:
         # A block that reaches beyond the text is only equal to itself.
         whole = (start.astype(np.uint64) * np.uint64(self.base)) ^ np.uint64(key & 0xFFFFFFFFFFFFFFFF)
         whole[inside] = self.hashes(sums, start[inside] - offset, end[inside] - offset)
+        # Neighbouring phrases can both reach the same block; their triggers tell them apart.
+        apart = (trigger - start).astype(np.uint64) * np.uint64(self.base)
+        core, whole = core ^ apart, whole ^ apart
         begin = np.maximum(start, first)
         return core, whole, begin, np.minimum(start + step, first + number) - begin
 
