@@ -27,6 +27,22 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """A table as ``(row, id, text_hash)``: whole rows in a struct, so none of their names can clash."""
+    return docs.select(F.struct("*").alias("row"), F.col(f"`{id_column}`").alias("id"),
+                       F.xxhash64(f"`{text}`").alias("text_hash"))
+
+
+def matching(docs: DataFrame, found: DataFrame, id_column: str, text: str, how: str) -> DataFrame:
+    """Rows of :func:`keyed` documents that ``found`` lists (``left_semi``) or does not list (``left_anti``).
+
+    ``found`` has ``id`` and ``text_hash``; null ids match null ids.
+    """
+    rows, listed = keyed(docs, id_column, text), found.toDF("found_id", "found_hash")
+    return rows.join(listed, F.col("id").eqNullSafe(F.col("found_id"))
+                     & (F.col("text_hash") == F.col("found_hash")), how)
+
+
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then(value)`` with the value computed once, however often it is used."""
     return F.transform(F.array(value), then)[0]

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.llm.common import saved
+from crashcast.llm.common import matching, saved
 
 WINDOW = 8
 #: Size of the filter that documents' windows pass before the join, whatever the benchmark's size: 1 MB.
@@ -158,6 +158,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """Keep the documents that contain no benchmark item, with their columns unchanged."""
     leaks = (find_leaks(docs, benchmark, id_column, text, **options)
-             .select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    return docs.join(leaks, F.col(f"`{id_column}`").eqNullSafe(F.col("_id"))
-                     & (F.xxhash64(f"`{text}`") == F.col("_hash")), "left_anti")
+             .select(f"`{id_column}`", "text_hash").distinct())
+    return matching(docs, leaks, id_column, text, "left_anti").select("row.*")

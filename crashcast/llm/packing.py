@@ -110,7 +110,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_id:
                    pa.array(lengths, pa.int32()), pa.array(ids, pa.binary())]
             yield pa.RecordBatch.from_arrays(kept + new, names=[f.name for f in keep] + added.names)
 
-    return (docs.select(*(F.col(f"`{f.name}`") for f in keep), F.col(f"`{text}`").alias("_text"))
+    return (docs.select(*(F.col(f"`{f.name}`") for f in keep), f"`{text}`")
             .mapInArrow(cut, T.StructType(keep + list(added))))
 
 
@@ -147,8 +147,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, full_from: float = 0.98,
     quarter of the tasks, until one task has seen them all or a round of all
     tasks can no longer join any.  Empty input gives an empty result.
     """
-    pieces = saved(pieces.drop("sequence_id", "offset").withColumn("_item", F.monotonically_increasing_id()),
-                   "pieces")
+    pieces = saved(pieces.select(F.struct(*(f"`{c}`" for c in pieces.columns if c not in ("sequence_id", "offset"))).alias("row"),
+                                 "length", F.monotonically_increasing_id().alias("item")), "pieces")
     schema = "final boolean, used int, items array<bigint>, sizes array<int>"
 
     def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,7 +167,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, full_from: float = 0.98,
 
     waiting = (pieces.where(F.col("length") < capacity)
                .select(F.lit(False).alias("final"), F.col("length").cast("int").alias("used"),
-                       F.array("_item").alias("items"), F.array(F.col("length").cast("int")).alias("sizes")))
+                       F.array("item").alias("items"), F.array(F.col("length").cast("int")).alias("sizes")))
     count, tasks, packed = waiting.count(), None, []
     while count:
         tasks = -(-count // items_per_task) if tasks is None else max(1, min(tasks // 4, -(-count // items_per_task)))
@@ -179,12 +179,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, full_from: float = 0.98,
             packed.append(waiting)
             break
     placed = pieces.where(F.col("length") >= capacity).select(
-        "_item", F.col("_item").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+        "item", F.col("item").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     for bins in packed:
         offsets = F.transform("sizes", lambda _, i: F.aggregate(
             F.slice("sizes", F.lit(1), i), F.lit(0).cast("long"), lambda total, size: total + size))
         placed = placed.unionByName(
             bins.select(F.element_at("items", 1).alias("sequence_id"),
                         F.explode(F.arrays_zip(F.col("items").alias("item"), offsets.alias("offset"))).alias("p"))
-            .select(F.col("p.item").alias("_item"), "sequence_id", F.col("p.offset").alias("offset")))
-    return pieces.join(placed, "_item").drop("_item")
+            .select("p.item", "sequence_id", F.col("p.offset").alias("offset")))
+    return pieces.join(placed, "item").select("row.*", "sequence_id", "offset")

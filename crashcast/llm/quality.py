@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.llm.common import saved
+from crashcast.llm.common import matching, saved
 
 #: Words, and runs of other characters between them.
 TOKENS = r"\p{L}+|[^\p{L}\s]+"
@@ -128,6 +128,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 def keep_acceptable(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """Keep the acceptable documents, with their columns unchanged."""
     rejected = (judge_quality(docs, labels, id_column, text, **options).where("not keep")
-                .select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    return docs.join(rejected, F.col(f"`{id_column}`").eqNullSafe(F.col("_id"))
-                     & (F.xxhash64(f"`{text}`") == F.col("_hash")), "left_anti")
+                .select(f"`{id_column}`", "text_hash").distinct())
+    return matching(docs, rejected, id_column, text, "left_anti").select("row.*")

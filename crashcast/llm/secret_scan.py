@@ -150,15 +150,20 @@ def find_secrets(docs: DataFrame, text: str = "text", rate: float = 0.01) -> Dat
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]", rate: float = 0.01) -> DataFrame:
-    """Replace every secret by a mask and leave all other text and columns as they are."""
+    """Replace every secret by a mask and leave all other text and columns as they are.
+
+    Null text stays null.
+    """
+    body = F.col(f"`{text}`")
+
     def cut(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
-        before = F.substr(F.col(f"`{text}`"), (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
+        before = F.substr(body, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
                         F.when(fresh, F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"]).alias("out"))
 
-    found = find_secrets(docs.select("*"), text, rate).withColumnRenamed("secrets", "_secrets")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("_secrets", start, cut, lambda state: F.concat(
-        state["out"], F.substr(F.col(f"`{text}`"), (state["at"] + 1).cast("int"))))
-    return found.withColumn(text, F.when(F.size("_secrets") > 0, masked).otherwise(F.col(f"`{text}`"))).drop("_secrets")
+    masked = lambda spans: F.aggregate(spans, start, cut, lambda state: F.concat(
+        state["out"], F.substr(body, (state["at"] + 1).cast("int"))))
+    spans = secret_spans(body, ruled_out_from(docs, text, rate))
+    return docs.withColumn(text, let(spans, lambda found: F.when(F.size(found) > 0, masked(found)).otherwise(body)))

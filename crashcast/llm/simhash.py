@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.llm.common import components, saved
+from crashcast.llm.common import components, matching, saved
 
 BITS = 64
 SEED = 42
@@ -191,13 +191,8 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     """
     groups = near_duplicate_groups(docs, id_column, text, shingle_words, max_distance)
     # A group without ids is told apart by its fingerprint's texts.
-    kept = (groups.withColumn("_group", F.coalesce(F.col("component_id").cast("string"),
-                                                   F.concat(F.lit("fingerprint "), F.col("fingerprint"))))
-            .groupBy("_group").agg(F.min(F.struct(F.col(id_column).isNull(), F.col(id_column).alias("_id"),
-                                                  F.col("text_hash").alias("_text"))).alias("first"))
-            .select("first._id", "first._text"))
-    hashed = docs.withColumn("_text", F.xxhash64(f"`{text}`"))
-    joined = hashed.join(kept.withColumnRenamed("_text", "_kept_text"),
-                         F.col(f"`{id_column}`").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_kept_text")),
-                         "left_semi")
-    return joined.dropDuplicates([id_column, "_text"]).drop("_text")
+    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("fingerprint "), F.col("fingerprint")))
+    kept = (groups.groupBy(group.alias("group"))
+            .agg(F.min(F.struct(F.col(f"`{id_column}`").isNull(), F.col(f"`{id_column}`").alias("id"), "text_hash")).alias("first"))
+            .select("first.id", "first.text_hash"))
+    return matching(docs, kept, id_column, text, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
