@@ -52,9 +52,9 @@ def minutes_text(minutes: Column) -> Column:
 
 
 def round_severity(severity: Column) -> Column:
-    """Round halves upward: floor(x + 0.5), as an int; NULL stays NULL, and so does a
-    value too large for an int (it is no known level either way)."""
-    return F.when(F.abs(severity) < F.lit(1e9), F.floor(severity + F.lit(0.5)).cast("int"))
+    """Round halves upward: floor(x + 0.5), as an int; NULL stays NULL, and a value that
+    no int holds gives NULL."""
+    return F.floor(severity + F.lit(0.5)).try_cast("int")
 
 
 def _lookup(key: Column, table: dict) -> Column:

@@ -28,7 +28,8 @@ MESSAGE_COLUMNS = [
 
 UNKNOWN_PLACE = "Unknown"
 
-_STRICT_JSON = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+_STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+JSON_SPACE = " \t\n\r"
 
 
 def message_columns(severity: Column, duration_class: Column, emitted_at: Column,
@@ -116,13 +117,15 @@ def readable_text(raw: Column) -> Column:
 def is_strict_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one strict JSON object.
 
-    Spark's JSON reader stops after the first value, so trailing content would
-    pass unnoticed; wrapping the text in ``[...]`` makes any trailing junk or
-    a second value a syntax error (or a second array element).
+    Spark's JSON reader stops after the first value, so whatever follows would
+    pass unnoticed.  The text is therefore read as the first of two elements of an
+    array, with its own hash as the second: only if the text is one whole value
+    does the array have exactly two elements with that hash at its end.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT_JSON)
-    return (F.coalesce(F.size(wrapped) == 1, F.lit(False))
-            & F.ltrim(text).startswith("{"))
+    digest = F.md5(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT_JSON)
+    whole = (F.size(pair) == 2) & (F.element_at(pair, -1) == digest)
+    return F.coalesce(whole & F.ltrim(text, F.lit(JSON_SPACE)).startswith("{"), F.lit(False))
 
 
 def decode_fields(text: Column) -> Column:

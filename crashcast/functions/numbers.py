@@ -50,21 +50,18 @@ def fixed_decimals(c: Column, digits: int) -> Column:
     """
     scale = 10 ** digits
     magnitude = F.abs(c)
-    p, e = _two_product(magnitude, float(scale))
+    fraction = magnitude % F.lit(1.0)
+    p, e = _two_product(fraction, float(scale))
     base = F.floor(p)
-    # Sign of (exact |c| * scale) - (base + 0.5): p - (base + 0.5) is exact near a tie.
+    # Sign of (exact fraction * scale) - (base + 0.5): p - (base + 0.5) is exact near a tie.
     above_half = ((p - (base + F.lit(0.5))) + e) >= 0
-    units = (base + F.when(above_half, 1).otherwise(0)).cast("long")
-    whole = (units / F.lit(scale)).cast("long")
-    frac = units - whole * F.lit(scale)
-    text = F.format_string(f"%d.%0{digits}d", whole, frac)
+    units = base + F.when(above_half, 1).otherwise(0)
+    carried = units == scale
+    whole = magnitude - fraction + F.when(carried, 1.0).otherwise(0.0)
+    text = F.format_string(f"%.0f.%0{digits}d", whole, F.when(carried, 0).otherwise(units).cast("long"))
     signed = F.when(c < 0, F.concat(F.lit("-"), text)).otherwise(text)
-    # Beyond 1e14 the scaled value no longer fits the exact integer path; such
-    # values have no fraction worth rounding, so plain formatting is exact enough.
-    return (F.when(c.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(c), F.lit("NaN"))
-            .when(F.abs(c) >= F.lit(1e14), F.format_string(f"%.{digits}f", c))
-            .otherwise(signed))
+    # Infinity has no fraction.
+    return F.when(F.isnan(fraction), c.cast("string")).when(c.isNotNull(), signed)
 
 
 def number_text(c: Column) -> Column:

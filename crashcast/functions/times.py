@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wall-clock layout of start and end times; an optional fraction of up to nine
-# digits is accepted, since exported times often carry ".000000000".
+# Wall-clock layout of start and end times; exported ones often carry ".000000000".
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"
 
 # Traffic hour bands: (first hour, last hour, traffic factor, twilight, risk factor).
@@ -25,9 +24,15 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_time(c: str | Column, fmt: str = TIME_FORMAT) -> Column:
-    """Parse wall-clock text into a timestamp; unreadable text gives NULL, never an error."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt))
+def parse_time(c: str | Column, any_fraction: bool = False) -> Column:
+    """Parse wall-clock text into a timestamp; unreadable text gives NULL, never an error.
+
+    A fraction has nine digits, or with ``any_fraction`` one to nine.  Years have four.
+    """
+    text = _col(c)
+    length = F.length(text)
+    sized = length.between(19, 29) if any_fraction else length.isin(19, 29)
+    return F.when(sized & (F.substring(text, 5, 1) == "-"), F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
 
 
 def duration_minutes(start: str | Column, end: str | Column) -> Column:
@@ -48,10 +53,7 @@ def whole_minutes(start: str | Column, end: str | Column) -> Column:
 
 def time_slot(hour: Column) -> Column:
     """Day part of an hour: 0 for 0-5, 1 for 6-11, 2 for 12-17, otherwise 3 (NULL included)."""
-    return (F.when((hour >= 0) & (hour < 6), 0)
-            .when((hour >= 6) & (hour < 12), 1)
-            .when((hour >= 12) & (hour < 18), 2)
-            .otherwise(3))
+    return F.coalesce(F.floor(hour / 6).cast("int"), F.lit(3))
 
 
 def day_or_night(hour: Column) -> Column:

@@ -32,7 +32,8 @@ def drop_unused(df: DataFrame, cols: Iterable[str] = UNUSED_COLUMNS) -> DataFram
     return df.drop(*cols)
 
 
-def with_parsed_times(df: DataFrame, start: str = "start_time", end: str = "end_time") -> DataFrame:
+def with_parsed_times(df: DataFrame, start: str = "start_time", end: str = "end_time",
+                      any_fraction: bool = False) -> DataFrame:
     """Add ``Start_TS`` and ``End_TS`` parsed from the wall-clock text columns.
 
     The two parses come out of a one-row ``inline``, so each runs once per row:
@@ -40,8 +41,8 @@ def with_parsed_times(df: DataFrame, start: str = "start_time", end: str = "end_
     its output instead of being pushed below it, where Catalyst would repeat
     the parsing inside the filter and again in the projection.
     """
-    parsed = F.struct(times.parse_time(start).alias("Start_TS"),
-                      times.parse_time(end).alias("End_TS"))
+    parsed = F.struct(times.parse_time(start, any_fraction).alias("Start_TS"),
+                      times.parse_time(end, any_fraction).alias("End_TS"))
     return df.select("*", F.inline(F.array(parsed)))
 
 

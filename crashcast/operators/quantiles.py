@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 def _small(relative_error: float) -> float:
     # Below this many rows the sketch's rank error (relative_error * n) is
-    # under four ranks, where Spark's sketch can miss its target by one rank;
-    # such inputs are small enough to answer exactly.
+    # under four ranks, where Spark's sketch can miss its target by one rank.
     return 4.0 / relative_error
 
 
@@ -27,11 +26,10 @@ def approx_quantile(df: DataFrame, col: str, p: float = 0.99, relative_error: fl
     """One row ``(p, rows, <out>)``: a value of ``col`` within ``relative_error * n`` ranks
     of the ``p`` quantile; empty when there are no rows.
 
-    One pass with a mergeable sketch.  Inputs too small for the sketch's error
-    to cover a whole rank get the exact answer instead (decided on the row
-    count from that pass).
+    One pass with a mergeable sketch.  It gets a quarter of the allowed error, because
+    Spark's sketch can miss its own bound by one rank.
     """
-    accuracy = max(1, int(math.ceil(1.0 / relative_error)))
+    accuracy = max(1, int(math.ceil(4.0 / relative_error)))
     data = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
     row = data.agg(F.count(F.lit(1)).alias("rows"),
                    F.percentile_approx("v", p, accuracy).alias(out)).collect()[0]
@@ -39,8 +37,6 @@ def approx_quantile(df: DataFrame, col: str, p: float = 0.99, relative_error: fl
     schema = f"p double, rows bigint, {out} double"
     if row["rows"] == 0:
         return spark.createDataFrame([], schema)
-    if row["rows"] < _small(relative_error):
-        return exact_quantile(df, col, p, relative_error, out)
     return spark.createDataFrame([(float(p), row["rows"], float(row[out]))], schema)
 
 
@@ -132,6 +128,8 @@ def _narrow(data: DataFrame, lo: float, hi: float, k: int,
 def quantile_value(q: DataFrame, col: str = "quantile") -> float | None:
     """The single value of a quantile table (None when it is empty)."""
     rows = q.select(col).collect()
+    if rows and rows[0][0] is None:
+        raise ArithmeticError("the quantile lies outside the band that was searched for it")
     return rows[0][0] if rows else None
 
 

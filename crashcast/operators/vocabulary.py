@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from crashcast.functions.codes import fill_missing_category
 from crashcast.session import work_dir
 
+SCHEMA = "column_name string, rank int, value string, rows bigint"
+
 OTHER = "Other"
 NULL_TOKEN = "NULL"
 

@@ -4,6 +4,7 @@ import math
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashcast.plans import history, messages
 from crashcast.sources.tables import read_table
@@ -114,3 +115,14 @@ def test_consume_and_relay_round_trip(spark, sf0001):
     assert {(r["msg_partition"], r["msg_offset"]) for r in relayed} == valid
     assert all(r["value"] == table[(r["msg_partition"], r["msg_offset"])] for r in relayed)
     assert len(relayed) == len(valid)
+
+
+def test_approximate_quantile_holds_its_bound_at_every_size(spark):
+    from crashcast.operators.quantiles import approx_quantile
+
+    for n in (1, 2, 13, 99, 101, 1000, 5000, 7390, 9999, 10_001, 20_000, 33_333, 50_000):
+        # Values 1 to n in mixed order, so a value is its own rank.
+        values = spark.range(1, n + 1, 1, 4).orderBy(F.xxhash64("id")).select(F.col("id").cast("double").alias("v"))
+        for error in (1e-4, 1e-2):
+            rank = approx_quantile(values, "v", 0.99, error).first()["quantile"]
+            assert abs(rank - math.ceil(0.99 * n)) <= error * n, (n, error)

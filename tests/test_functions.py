@@ -1,7 +1,6 @@
 """Column functions on small hand-built rows, including odd ones."""
 
 import datetime as dt
-import math
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
@@ -15,11 +14,14 @@ def _one_col(spark, values, dtype):
 
 
 def test_parse_time_accepts_layout_and_fraction_only(spark):
-    texts = ["2019-06-01 08:30:00", "2019-06-01 08:30:00.000000000", "2019-02-30 01:00:00",
+    texts = ["2019-06-01 08:30:00", "2019-06-01 08:30:00.000000000", "2019-06-01 08:30:00.5",
+             "+12019-06-01 08:30:00", "+12019-06-01 08:30:00.5000000", "2019-02-30 01:00:00",
              "2019-13-01 00:00:00", "07/15/2019 08:00", "", "N/A", None, " 2019-06-01 08:30:00"]
     got = [r[0] for r in _one_col(spark, texts, "string").select(times.parse_time("x")).collect()]
     first = dt.datetime(2019, 6, 1, 8, 30)
-    assert got == [first, first, None, None, None, None, None, None, None]
+    assert got == [first, first] + [None] * 10
+    loose = [r[0] for r in _one_col(spark, texts, "string").select(times.parse_time("x", any_fraction=True)).collect()]
+    assert loose == [first, first, first.replace(microsecond=500_000)] + [None] * 9
 
 
 def test_duration_ignores_fractions_and_can_be_negative(spark):
@@ -80,7 +82,8 @@ def _exact_fixed(x: float, digits: int) -> str:
 
 
 def test_fixed_decimals_follow_exact_binary_value(spark):
-    values = [0.00015, 1.00005, 38.12345, -74.05005, 38.03125, 45.0, -0.5, 123.456789, 1e-9]
+    values = [0.00015, 1.00005, 38.12345, -74.05005, 38.03125, 45.0, -0.5, 123.456789, 1e-9,
+              999999999999.9999, 0.99999, 2.0 ** 52 + 0.5, -1e15, 179.99995]
     got = [r[0] for r in _one_col(spark, values, "double")
            .select(numbers.fixed_decimals(F.col("x"), 4)).collect()]
     assert got == [_exact_fixed(v, 4) for v in values]
@@ -102,12 +105,12 @@ def test_class_decoders_default_to_very_long(spark):
 
 
 def test_severity_rounding_and_names(spark):
-    df = _one_col(spark, [0.0, 1.0, 2.5, 4.0, 5.0, None], "double")
+    df = _one_col(spark, [0.0, 1.0, 2.5, 4.0, 5.0, 2e9, 1e10, None], "double")
     r = codes.round_severity(F.col("x"))
     rows = df.select(r, codes.severity_name(r), codes.is_known_severity(r)).collect()
-    assert [x[0] for x in rows] == [0, 1, 3, 4, 5, None]
-    assert [x[1] for x in rows] == [None, "Minor", "Severe", "Fatal", None, None]
-    assert [x[2] for x in rows] == [False, True, True, True, False, False]
+    assert [x[0] for x in rows] == [0, 1, 3, 4, 5, 2_000_000_000, None, None]
+    assert [x[1] for x in rows] == [None, "Minor", "Severe", "Fatal", None, None, None, None]
+    assert [x[2] for x in rows] == [False, True, True, True, False, False, False, False]
 
 
 def test_marker_sizes(spark):
@@ -131,12 +134,17 @@ def test_strict_json_classification(spark):
         b'[1, 2]',
         b'\xff\xfe{}',
         b'{"a": 1}{"a": 2}',
+        b'{"severity": 2.0, "location": {"lat": 1.5, "lng": 2}}]',
+        b'{"severity": 2.0, "location": {"lat": 1.5, "lng": 2}}] junk',
+        b"{'severity': 2.0, 'location': {'lat': 1.5, 'lng': 2}}",
+        b'\n\t {"severity": 2.0, "location": {"lat": 1.5, "lng": 2}} \r\n',
     ]
     df = spark.createDataFrame([(0, i, None, bytearray(v)) for i, v in enumerate(values)],
                                "msg_partition long, msg_offset long, msg_time timestamp, msg_value binary")
     got = [r["reason"] for r in msg.classify_records(df).orderBy("msg_offset").collect()]
     assert got == [None, "malformed", "malformed", "malformed", "malformed", "no_location",
-                   "no_location", "no_location", "malformed", "malformed", "malformed"]
+                   "no_location", "no_location", "malformed", "malformed", "malformed",
+                   "malformed", "malformed", "malformed", None]
 
 
 def test_message_round_trip(spark):
@@ -159,7 +167,6 @@ def test_timestamp_round_trip_to_the_microsecond(spark):
     df = spark.createDataFrame([(dt.datetime(2023, 10, 1, 0, 37, 34, 484256),)], "t timestamp")
     back = df.select(msg.from_epoch_seconds(msg.epoch_seconds(F.col("t")))).collect()[0][0]
     assert back == dt.datetime(2023, 10, 1, 0, 37, 34, 484256)
-    assert not math.isnan(1.0)
 
 
 def test_odd_values_never_fail_a_job(spark):
@@ -190,11 +197,12 @@ def test_adjusted_end_never_overflows(spark):
     df = spark.createDataFrame(
         [("1900-01-01 00:00:00", "9999-12-31 00:00:00", 1.5),
          ("2024-01-01 08:00:00", "2024-01-01 09:00:00", 1e300),
-         ("2024-01-01 08:00:00", "2024-01-01 09:00:00", 1.0)],
+         ("2024-01-01 08:00:00", "2024-01-01 09:00:00", 1.0),
+         ("2024-01-01 08:00:00", "2024-01-01 09:00:00", 1e9)],
         "start_time string, end_time string, traffic_mult double")
     out = enrich.with_adjusted_end(enrich.with_traffic_period(enrich.with_start_hour(df)))
     minutes = [r[0] for r in out.select("adjusted_minutes").collect()]
-    assert minutes[0] is not None and minutes[1] is None and minutes[2] == 78
+    assert minutes[0] is not None and minutes[1] is None and minutes[2] == 78 and minutes[3] == 78 * 10 ** 9
     # The first end lies past year 9999, beyond Python's datetime; compare as text.
     ends = [r[0] for r in out.select(F.col("adjusted_end").cast("string")).collect()]
     assert ends[1] is None and ends[2] == "2024-01-01 09:18:00"
