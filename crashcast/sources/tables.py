@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashcast.sources.schemas import TABLE_SCHEMAS
@@ -21,62 +23,48 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows feed per-row work (parsing, decoding, scoring); the small
-# lookups are broadcast instead and are never spread.
-ROW_TABLES = {"accident_history", "incoming_accidents", "prediction_messages"}
-
-
-# A narrow input is spread over at most this many partitions: enough to use a
-# small cluster fully, without splitting a small table into thousands of tasks.
-SPREAD_MAX_PARTITIONS = 256
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool | None = None) -> DataFrame:
-    """Read one table with its declared schema (no inference).
-
-    With ``spread`` (the default for the large row tables), a table that lands
-    in fewer scan partitions than the session has cores is spread over the
-    cores (see :func:`spread_narrow`).
-    """
-    if spread is None:
-        spread = name in ROW_TABLES
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table with its declared schema (no inference), as stored."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(table_path(data_dir, name))
-    return spread_narrow(df) if spread else df
+    return reader.parquet(table_path(data_dir, name))
+
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """A Parquet table, or None when its folder does not exist; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input over the cores when its scan has fewer partitions.
 
-    A small table stored as one file with one row group scans as one task,
-    leaving every per-row step (time parsing, JSON decoding, scoring) on one
-    core.  Large inputs already split into many scan partitions, and for them
-    this is a no-op, so no shuffle is added at scale.  The check plans the scan
-    only; it reads no data.
+def input_fingerprint(table: DataFrame) -> str:
+    """Digest of the files a table reads: their paths, lengths and modification times.
+
+    Only file metadata is read, and one row reaches the driver however many files there are.
     """
-    try:
-        target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # a session without RDD access: leave the layout to Spark
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target)
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    row = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns)), F.sum("file_size")).first()
+    return ":".join(map(str, row))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV file with a header row.
 
-    With a schema, no pass is spent inferring types; without one, types are
+    Quotes inside quoted text are doubled.  With a schema, a header that names other
+    columns or another order is an error, and no pass is spent inferring types; without one, types are
     inferred, which costs an extra full scan of the input.
     """
-    # Text is kept exactly as stored: leading and trailing spaces are data.
-    reader = (spark.read.option("header", "true")
+    # Text is kept exactly as stored: leading and trailing spaces are data, and quoted
+    # empty text is no null.
+    reader = (spark.read.option("header", "true").option("escape", '"').option("nullValue", "\0")
               .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false"))
+              .option("ignoreTrailingWhiteSpace", "false")
+              .option("enforceSchema", "false"))
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
@@ -104,12 +92,13 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_single_local_file(path):
+    if is_file(spark, path):
         folder, file_name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_single_local_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in path and os.path.isfile(local)
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads is a single file."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(hadoop_path)

@@ -12,24 +12,20 @@ def _plan(df) -> str:
 
 def test_scoring_is_one_narrow_plan_without_python(spark, sf0001):
     models = mdl.load_or_train(spark, sf0001, model_dir(spark, sf0001))
-    records = read_table(spark, sf0001, "incoming_accidents", spread=False)
+    records = read_table(spark, sf0001, "incoming_accidents")
     scored = scoring.score_records(records, models)
     plan = _plan(scoring.message_frame(scored, scored["raw_time"].cast("timestamp")))
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_spread_only_applies_to_narrow_inputs(spark, sf0001):
-    wide = read_table(spark, sf0001, "incoming_accidents", spread=False).repartition(64)
-    from crashcast.sources.tables import spread_narrow
-    assert spread_narrow(wide) is wide
-    narrow = read_table(spark, sf0001, "incoming_accidents")
-    assert narrow.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+def test_tables_are_read_without_a_shuffle(spark, sf0001):
+    assert "Exchange" not in _plan(read_table(spark, sf0001, "incoming_accidents"))
 
 
 def test_vocabularies_scan_the_input_once(spark, sf0001):
     from crashcast.operators import vocabulary
-    df = read_table(spark, sf0001, "accident_history", spread=False)
+    df = read_table(spark, sf0001, "accident_history")
     vocab = vocabulary.learn_vocabularies(df)
     assert "FileScan parquet" not in _plan(vocab)
 

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashcast.plans import models as mdl
@@ -15,21 +16,32 @@ from crashcast.sources.topic import read_topic, write_messages
 
 
 def test_csv_with_declared_schema_round_trips(spark, sf0001):
-    table = read_table(spark, sf0001, "accident_history", spread=False)
+    table = read_table(spark, sf0001, "accident_history")
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "history")
     table.withColumn("weather_timestamp", F.date_format("weather_timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS")) \
-        .write.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
+        .write.option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false") \
         .option("ignoreTrailingWhiteSpace", "false").csv(out)
     back = read_csv(spark, out, ACCIDENT_HISTORY)
     assert back.schema == ACCIDENT_HISTORY
     cols = ["id", "severity", "start_time", "start_lat", "city", "junction", "weather_timestamp"]
 
     def norm(df):
-        return sorted(tuple("" if v is None else v for v in r) for r in df.select(*cols).collect())
+        return sorted(map(repr, df.select(*cols).collect()))
 
     assert norm(back) == norm(table)
 
 
+def test_csv_quotes_nulls_and_headers(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "rows.csv"), "w") as out:
+        # Made-up rows for the test.
+        out.write('id,note,n\n1,"he said ""stop, now"" twice",5\n2,,6\n3,"",7\n')
+    rows = read_csv(spark, folder, "id int, note string, n int").collect()
+    assert [tuple(r) for r in rows] == [(1, 'he said "stop, now" twice', 5), (2, None, 6), (3, "", 7)]
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, folder, "note string, id int, n int").collect()
+
+
 def test_scoring_a_handful_of_records(spark, sf0001):
     # Made-up records for the test: one complete, one without a temperature.
     models = mdl.load_or_train(spark, sf0001, model_dir(spark, sf0001))
