@@ -16,7 +16,7 @@ from crashcast.functions import codes, numbers, times
 from crashcast.operators import cleaning, enrich, quantiles, split, vocabulary
 from crashcast.plans import features as feat
 from crashcast.session import model_dir, use_utc, work_dir, path_key
-from crashcast.sources.tables import read_table
+from crashcast.sources.tables import input_fingerprint, read_table
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,9 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSED_HISTORY_SQL = r"""
 parsed AS (
   SELECT *,
-    CASE WHEN regexp_full_match(start_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?')
+    CASE WHEN regexp_full_match(start_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{9})?')
          THEN try_strptime(start_time, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%n']) END AS Start_TS,
-    CASE WHEN regexp_full_match(end_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?')
+    CASE WHEN regexp_full_match(end_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{9})?')
          THEN try_strptime(end_time, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%n']) END AS End_TS
   FROM accident_history
 ),
@@ -186,7 +186,7 @@ FROM accident_history ORDER BY id LIMIT 20"""
 def load_accident_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw history with its declared schema, drop the unused columns, parse
     the times and write the typed table (replacing an earlier copy); returns it."""
-    df = _parsed(spark, data_dir)
+    df = cleaning.with_parsed_times(_history(spark, data_dir), any_fraction=True)
     typed = df.select(
         "id", "severity", "Start_TS", "End_TS", "start_lat", "start_lng", "end_lat", "end_lng",
         "temperature_f", "humidity_pct", "pressure_in", "visibility_mi", "wind_speed_mph",
@@ -197,7 +197,7 @@ def load_accident_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-LOAD_ACCIDENT_HISTORY_SQL = f"""WITH {PARSED_HISTORY_SQL}
+LOAD_ACCIDENT_HISTORY_SQL = f"""WITH {PARSED_HISTORY_SQL.replace('{9}', '{1,9}')}
 SELECT id, severity, Start_TS, End_TS, start_lat, start_lng, end_lat, end_lng, temperature_f,
        humidity_pct, pressure_in, visibility_mi, wind_speed_mph, wind_direction, weather_condition,
        weather_timestamp, street, city, state, junction, crossing, traffic_signal, sunrise_sunset,
@@ -370,7 +370,13 @@ def vocabulary_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """City, street and weather vocabularies of the trimmed rows, learned in one pass
     and saved beside the models for scoring."""
     vocab = vocabulary.learn_vocabularies(_trimmed(spark, data_dir))
-    return vocabulary.save_vocabulary(vocab, f"{model_dir(spark, data_dir)}/vocabulary_snapshot")
+    return vocabulary.save_vocabulary(vocab, snapshot_folder(spark, data_dir))
+
+
+def snapshot_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the vocabularies of the history's present files are saved; other files have another folder."""
+    files = input_fingerprint(read_table(spark, data_dir, "accident_history"))
+    return f"{model_dir(spark, data_dir)}/vocabularies/{files.replace(':', '_')}"
 
 
 VOCAB_COUNTED_SQL = f"""{TRIMMED_SQL},
@@ -514,8 +520,8 @@ FROM timed WHERE Duration > 0 GROUP BY 1, 2"""
 
 def hour_band_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per traffic hour band and severity, for parseable starts."""
-    df = enrich.with_start_hour(_history(spark, data_dir)).filter(F.col("Start_TS").isNotNull())
-    counts = (df.groupBy(times.hour_band(F.col("start_hour")).alias("band"), "severity")
+    df = _parsed(spark, data_dir).filter(F.col("Start_TS").isNotNull())
+    counts = (df.groupBy(times.hour_band(F.hour("Start_TS")).alias("band"), "severity")
               .agg(F.count(F.lit(1)).alias("accidents")))
     band = F.col("band")
     return counts.select("band", "severity", times.twilight_period(band).alias("twilight_period"),
