@@ -1,14 +1,16 @@
 """Command line: run a job and store its result, or run a streaming service.
 
-    spark-submit --py-files crashcast.zip -m crashcast.cli job train_models DATA_DIR OUT
-    spark-submit ... -m crashcast.cli serve-scoring DATA_DIR INCOMING OUT [--trigger-seconds 2]
-    spark-submit ... -m crashcast.cli serve-map-state TOPIC OUT [--trigger-seconds 2]
+    spark-submit crashcast/cli.py job train_models DATA_DIR OUT
+    spark-submit crashcast/cli.py serve-scoring DATA_DIR INCOMING OUT [--trigger-seconds 2]
+    spark-submit crashcast/cli.py serve-map-state TOPIC OUT [--trigger-seconds 2]
+    spark-submit crashcast/cli.py serve-relay TOPIC OUT [--trigger-seconds 2]
 
 ``job`` runs one batch job over the tables in DATA_DIR and writes its result
 as Parquet to OUT.  ``serve-scoring`` scores records arriving as files under
-INCOMING (or from Kafka with ``--kafka-option``), publishing messages under
-OUT, until stopped.  ``serve-map-state`` keeps per-location state and the
-event log from the prediction topic under OUT, until stopped.  Streaming
+INCOMING, publishing messages under OUT (and to Kafka with ``--kafka-option``),
+until stopped.  ``serve-map-state`` keeps per-location state and the
+event log from the prediction topic under OUT, until stopped.  ``serve-relay``
+passes each valid message of the topic on, unchanged, under OUT.  Streaming
 services resume from their checkpoints under OUT after a restart.
 """
 
@@ -73,10 +75,9 @@ def serve_map_state(spark: SparkSession, topic: str, out: str, trigger_seconds:
                     kafka: dict[str, str]) -> None:
     from crashcast.session import use_utc
     from crashcast.sources.topic import stream_topic
-    from crashcast.streaming.topic import ROCKSDB_PROVIDER, start_event_log, start_location_state
+    from crashcast.streaming.topic import start_event_log, start_location_state
 
     use_utc(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     records = (stream_topic(spark, fmt="kafka", options=kafka) if kafka
                else stream_topic(spark, topic))
     trigger = {"processingTime": f"{trigger_seconds} seconds"}
@@ -88,6 +89,16 @@ def serve_map_state(spark: SparkSession, topic: str, out: str, trigger_seconds:
         q.stop()
 
 
+def serve_relay(spark: SparkSession, topic: str, out: str, trigger_seconds: float,
+                kafka: dict[str, str]) -> None:
+    from crashcast.sources.topic import stream_topic
+    from crashcast.streaming.topic import start_relay
+
+    records = stream_topic(spark, fmt="kafka", options=kafka) if kafka else stream_topic(spark, topic)
+    start_relay(records, [f"{out}/messages"], f"{out}/rejects", f"{out}/_checkpoint",
+                trigger={"processingTime": f"{trigger_seconds} seconds"}).awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="crashcast")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -95,7 +106,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("name", choices=sorted(JOBS))
     job.add_argument("data_dir")
     job.add_argument("out")
-    for name in ("serve-scoring", "serve-map-state"):
+    for name in ("serve-scoring", "serve-map-state", "serve-relay"):
         svc = sub.add_parser(name)
         if name == "serve-scoring":
             svc.add_argument("data_dir", help="tables the models are trained on")
@@ -111,6 +122,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "serve-scoring":
         serve_scoring(spark, args.data_dir, args.source, args.out, args.trigger_seconds,
                       _options(args.kafka_option))
+    elif args.command == "serve-relay":
+        serve_relay(spark, args.source, args.out, args.trigger_seconds, _options(args.kafka_option))
     else:
         serve_map_state(spark, args.source, args.out, args.trigger_seconds,
                         _options(args.kafka_option))

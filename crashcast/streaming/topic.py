@@ -14,7 +14,7 @@ from crashcast.functions import messages as msg
 from crashcast.operators import map_state
 from crashcast.plans import messages as pm
 from crashcast.session import new_run_dir, use_utc
-from crashcast.sources.tables import spread_narrow, table_path
+from crashcast.sources.tables import table_path
 from crashcast.sources.topic import stream_topic, write_messages
 from crashcast.streaming import sinks
 
@@ -56,7 +56,7 @@ def start_relay(records: DataFrame, sink_dirs: Sequence[str | dict[str, str]], r
     or a dict of Kafka options (the value is republished unkeyed; at least once).
     """
     def relay(batch: DataFrame, batch_id: int) -> None:
-        c = pm.classified_records(spread_narrow(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        c = pm.classified_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = c.filter(F.col("reason").isNull()).select(*pm.KEY, "value")
             for sink in sink_dirs:
@@ -88,17 +88,22 @@ def relay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- per-location state ------------------------------------------------------------
 
+LOCATION = ["lat", "lng"]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_location_state(records: DataFrame, state_dir: str, rejects_dir: str, checkpoint: str,
-                         trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                         trigger: dict | None = None,
+                         snapshot_every: int = sinks.SNAPSHOT_EVERY) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep per-location map state with a streaming aggregate.
 
     The state lives in the stream's state store (keyed by exact location; the
     RocksDB provider suits large key counts).  In update mode each micro-batch
-    emits only the locations it changed, and ``foreachBatch`` appends them to
-    an upsert log under ``state_dir`` - one folder per batch id, overwritten
-    on replay.  Reading the table takes each location's row from its latest
-    batch.  A second query on the same source sends rejects aside.
+    emits only the locations it changed, and ``foreachBatch`` adds them to an
+    upsert log under ``state_dir``, which is folded into a snapshot every
+    ``snapshot_every`` batches.  Reading the table takes each location's row from
+    its latest batch.  A second query on the same source sends rejects aside.
     """
     decoded = pm.decoded_from(records)
     state = (map_state.with_display_fields(decoded).groupBy("lat", "lng")
@@ -107,11 +112,19 @@ def start_location_state(records: DataFrame, state_dir: str, rejects_dir: str, c
                         "last_emitted_at")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, state_dir, batch_id)
+        sinks.write_upserts(batch, state_dir, LOCATION, batch_id, snapshot_every)
 
     opts = trigger or {"processingTime": "2 seconds"}
-    q_state = (flat.writeStream.outputMode("update").foreachBatch(upsert)
-               .option("checkpointLocation", f"{checkpoint}/state").trigger(**opts).start())
+    # Keyed state grows with the number of locations: it is kept in RocksDB rather than on
+    # the JVM heap.  A stream takes the setting over when it starts; the session's own stays.
+    conf = records.sparkSession.conf
+    own = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB_PROVIDER)
+    try:
+        q_state = (flat.writeStream.outputMode("update").foreachBatch(upsert)
+                   .option("checkpointLocation", f"{checkpoint}/state").trigger(**opts).start())
+    finally:
+        conf.set(STATE_STORE, own)
     q_rejects = (pm.rejects_from(records).writeStream.format("parquet").option("path", rejects_dir)
                  .option("checkpointLocation", f"{checkpoint}/rejects").trigger(**opts).start())
     return q_state, q_rejects
@@ -119,29 +132,27 @@ def start_location_state(records: DataFrame, state_dir: str, rejects_dir: str, c
 
 def read_location_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The state table: per location, its row from the latest batch that changed it."""
-    return sinks.read_upserts(spark, state_dir, ["lat", "lng"])
-
-
-def compact_location_state(spark: SparkSession, state_dir: str) -> int | None:
-    """Fold the state's update log into a snapshot so reads skip older batches."""
-    return sinks.compact_upserts(spark, state_dir, ["lat", "lng"])
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return sinks.read_upserts(spark, state_dir, LOCATION)
 
 
 def latest_by_location_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-location map state maintained from the topic stream; returns the state table."""
     out = new_run_dir(spark, "latest_by_location_stream")
-    # Keyed state grows with the number of locations: keep it in RocksDB rather
-    # than on the JVM heap.  The provider is fixed in a checkpoint at its first start.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     for q in start_location_state(_topic(spark, data_dir), f"{out}/state", f"{out}/rejects",
                                   f"{out}/_checkpoint", trigger={"availableNow": True}):
         sinks.finish(q)
     return read_location_state(spark, f"{out}/state")
 
 
+def location_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-location map state from a log that is folded into a snapshot after every batch."""
+    out = new_run_dir(spark, "location_state_compaction")
+    for q in start_location_state(_topic(spark, data_dir), f"{out}/state", f"{out}/rejects",
+                                  f"{out}/_checkpoint", trigger={"availableNow": True}, snapshot_every=1):
+        sinks.finish(q)
+    return read_location_state(spark, f"{out}/state")
+
+
 # --- event log -------------------------------------------------------------------
 
 
@@ -158,7 +169,7 @@ def start_event_log(records: DataFrame, log_dir: str, checkpoint: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = map_state.with_display_fields(pm.decoded_from(spread_narrow(batch))).filter("known")
+        decoded = map_state.with_display_fields(pm.decoded_from(batch)).filter("known")
         # Describe only this batch's newest n: no older event can enter the log.
         newest = map_state.recent_events(decoded, n)
         events = map_state.describe(newest).select(*pm.KEY, "emitted_at", "summary")
@@ -177,7 +188,7 @@ def read_event_log(spark: SparkSession, log_dir: str) -> DataFrame:
     log = sinks.latest_version(spark, log_dir)
     if log is None:
         raise FileNotFoundError(f"no event log under {log_dir}")
-    return log
+    return log.drop(sinks.BATCH_COL)
 
 
 def recent_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,10 @@ def _split_into_files(df, folder, parts, order_col):
     return [os.path.join(folder, f"part{i}") for i in range(1, parts + 1)]
 
 
+def folders(path):
+    return sorted(n for n in os.listdir(path) if not n.startswith((".", "_")))
+
+
 def _feed(spark, parts, feed_dir, upto):
     """Expose the first ``upto`` parts as files of one stream folder."""
     os.makedirs(feed_dir, exist_ok=True)
@@ -45,12 +49,9 @@ def test_topic_streams_survive_restarts(spark, sf0001):
                                      f"{work}/consumed")
     once = {"availableNow": True}
     for upto in (2, 3, 4):
-        if upto == 3:
-            # Compact between runs: later batches merge onto the snapshot.
-            stream_topic.compact_location_state(spark, state)
         _feed(spark, parts, feed, upto)
         source = stream_parquet(spark, feed, TOPIC_RECORDS, max_files_per_trigger=1)
-        for q in stream_topic.start_location_state(source, state, rejects, f"{work}/ck_state", once):
+        for q in stream_topic.start_location_state(source, state, rejects, f"{work}/ck_state", once, snapshot_every=2):
             sinks.finish(q)
         sinks.finish(stream_topic.start_event_log(source, log, f"{work}/ck_log", trigger=once))
         sinks.finish(stream_topic.start_consumer(source, consumed, f"{work}/ck_consume", once))
@@ -60,12 +61,9 @@ def test_topic_streams_survive_restarts(spark, sf0001):
 
     assert rows(stream_topic.read_location_state(spark, state)) == rows(
         messages.latest_by_location(spark, sf0001))
-    # Compacting changes what is read, not the result.
-    assert stream_topic.compact_location_state(spark, state) is not None
-    assert rows(stream_topic.read_location_state(spark, state)) == rows(
-        messages.latest_by_location(spark, sf0001))
+    assert folders(f"{state}/snapshot") == ["slot=0", "slot=1"]
     assert rows(stream_topic.read_event_log(spark, log)) == rows(messages.recent_events(spark, sf0001))
-    assert sorted(n for n in os.listdir(log) if not n.startswith((".", "_"))) == ["slot=0", "slot=1"]
+    assert folders(log) == ["slot=0", "slot=1"]
     got = spark.read.parquet(consumed)
     assert got.count() == records.count() == got.select("msg_partition", "msg_offset").distinct().count()
     assert spark.read.parquet(rejects).count() == messages.message_rejects(spark, sf0001).count()
@@ -99,3 +97,48 @@ def test_score_stream_equals_batch_across_restart(spark, sf0001):
         tuple(r) for r in batch.select(*cols).collect())
     unscorable = spark.read.parquet(f"{work}/out/unscorable")
     assert unscorable.count() + streamed.count() == incoming.count()
+
+
+def test_upsert_log_keeps_its_folders_and_survives_replays(spark):
+    folder = tempfile.mkdtemp(prefix="upserts-")
+
+    def write(batch_id):
+        # Made-up changes: each batch sets key 0 and one of five others.
+        rows = spark.createDataFrame([(0, batch_id), (1 + batch_id % 5, batch_id)], "key int, value int").coalesce(1)
+        sinks.write_upserts(rows, folder, ["key"], batch_id, snapshot_every=2)
+
+    for batch_id in range(sinks.LOG_SLOTS + 8):
+        write(batch_id)
+        if batch_id % 7 == 0:
+            write(batch_id)  # replayed after a restart
+        if batch_id % 6 == 5:
+            want = {0: batch_id} | {1 + b % 5: b for b in range(batch_id - 4, batch_id + 1)}
+            assert dict(map(tuple, sinks.read_upserts(spark, folder, ["key"]).collect())) == want
+    assert len(folders(f"{folder}/log")) == sinks.LOG_SLOTS and len(folders(f"{folder}/snapshot")) == 2
+
+
+def test_relay_to_both_sinks_across_a_restart(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="relay-test-")
+    parts = _split_into_files(read_table(spark, sf0001, "prediction_messages"), f"{work}/parts", 2, "msg_time")
+    for upto in (1, 2):
+        _feed(spark, parts, f"{work}/feed", upto)
+        # The folder is named by URI, as on a cluster.
+        source = stream_parquet(spark, f"file://{work}/feed", TOPIC_RECORDS)
+        sinks.finish(stream_topic.start_relay(source, [f"{work}/a", f"{work}/b"], f"{work}/rejects", f"{work}/ck",
+                                              trigger={"availableNow": True}))
+    valid = messages.decode_messages(spark, sf0001).count()
+    a, b = (sorted(map(tuple, spark.read.parquet(f"{work}/{s}").drop("batch_id").collect())) for s in "ab")
+    assert a == b and len(a) == valid
+    assert spark.read.parquet(f"{work}/rejects").count() == messages.message_rejects(spark, sf0001).count()
+
+
+def test_streams_read_single_files_by_uri(spark, sf0001):
+    path = os.path.abspath(sf0001)
+    assert stream_topic.consume_messages(spark, f"file://{path}").count() == read_table(spark, sf0001, "prediction_messages").count()
+
+
+def test_batch_and_stream_throughput_count_the_same_records(spark, sf0001):
+    rows = stream_scoring.scoring_throughput(spark, sf0001).collect()
+    assert [r["mode"] for r in rows] == ["batch", "stream"]
+    assert len({(r["input_rows"], r["messages"], r["unscorable_rows"]) for r in rows}) == 1
+    assert all(r["messages"] + r["unscorable_rows"] == r["input_rows"] and r["seconds"] > 0 for r in rows)
