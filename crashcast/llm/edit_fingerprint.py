@@ -19,6 +19,7 @@ from crashcast.llm.common import components, saved
 
 SAMPLES = 128
 BAND = 6
+BANDS_AT_ONCE = 7
 CHARS_AT_ONCE = 4_000_000
 #: With fewer texts left than this, a plain loop is faster than array steps.
 FEW = 12
@@ -119,29 +120,26 @@ def likeness(a: Column, b: Column) -> Column:
 def near_duplicate_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """Groups of distinct ``fingerprint`` values linked by a likeness of ``least`` or more.
 
-    Returns ``(fingerprint, group)``.  Fingerprints that share a band are compared
-    with the smallest one of the band.  Those it does not verify elect another,
-    until every one is linked or has been the smallest itself, so a large group
-    costs rows in proportion to its size.
+    Returns ``(fingerprint, group)``.  Each fingerprint is compared with the first
+    one of every band that it shares.  Bands are taken a few at a time, and who is
+    alike to a first one is not compared again, so a large group of copies costs
+    rows in proportion to its size.  Two alike texts stay apart only if other texts,
+    alike to neither, come first in all bands that they share.
     """
     nodes = saved(prints.select("fingerprint").distinct().withColumn("node", F.xxhash64("fingerprint")), "nodes")
-    bands = F.array(*(F.xxhash64(F.lit(i), F.substr("fingerprint", F.lit(1 + i * 2 * BAND), F.lit(2 * BAND)))
-                      for i in range(SAMPLES // BAND)))
-    members = nodes.select("node", F.explode(bands).alias("band"))
-    links = None
-    while True:
-        lowest = members.groupBy("band").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
-        pairs = members.join(lowest, "band").where("node <> low").select("band", "node", "low")
-        left = nodes.select("node", F.col("fingerprint").alias("a"))
-        right = nodes.select(F.col("node").alias("low"), F.col("fingerprint").alias("b"))
-        checked = (pairs.select("node", "low").distinct().join(left, "node").join(right, "low")
-                   .select("node", "low", (likeness(F.col("a"), F.col("b")) >= least).alias("near")))
-        judged = saved(pairs.join(checked, ["node", "low"]), "bands")
-        found = judged.where("near").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
-        links = found if links is None else links.unionByName(found)
-        members = judged.where("not near").select("node", "band")
-        if members.isEmpty():
-            break
+    bands = [F.xxhash64(F.lit(i), F.substr("fingerprint", F.lit(1 + i * 2 * BAND), F.lit(2 * BAND)))
+             for i in range(SAMPLES // BAND)]
+    left, links = nodes, None
+    for first in range(0, len(bands), BANDS_AT_ONCE):
+        members = left.select("node", F.explode(F.array(*bands[first:first + BANDS_AT_ONCE])).alias("band"))
+        leaders = members.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
+        pairs = members.join(leaders, "band").where("node <> leader").select("node", "leader").distinct()
+        alike = likeness(F.col("fingerprint"), F.col("leading")) >= least
+        near = saved(pairs.join(left, "node")
+                     .join(left.select(F.col("node").alias("leader"), F.col("fingerprint").alias("leading")), "leader")
+                     .where(alike).select(F.col("node").alias("a"), F.col("leader").alias("b")), "near")
+        links = near if links is None else links.unionByName(near)
+        left = left.join(near.select(F.col("a").alias("node")).distinct(), "node", "left_anti")
     groups = components(links)
     return (nodes.join(groups, "node", "left")
             .select("fingerprint", F.coalesce("root", "node").alias("group")))
