@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crashcast.llm.common import saved
 
 TRIGGER = 32
-#: Longer texts are parsed in overlapping parts of this many windows.
+#: Longer texts are parsed in parts of this many windows, which end where a phrase ends.
 PART = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
 
@@ -38,8 +38,8 @@ class Parser:
     base = 0x9E3779B97F4A7C15
 
     def __init__(self, length: int):
-        if length <= TRIGGER:
-            raise ValueError(f"windows must be longer than {TRIGGER} bytes")
+        if not TRIGGER < length <= PART:
+            raise ValueError(f"windows must be longer than {TRIGGER} bytes and no longer than {PART}")
         self.length, self.span = length, length - TRIGGER + 1
         size = PART + length + 1
         self.up, self.down = _powers(self.base, size), _powers(pow(self.base, -1, 1 << 64), size)
@@ -97,10 +97,21 @@ class Parser:
         return core, whole, begin, np.minimum(start + step, first + number) - begin
 
 
-def _parts(data: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
+def phrases_of(parser: Parser, data: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+    """Phrases of a text of any length, as :meth:`Parser.phrases` gives them, with places in the whole text.
+
+    More windows may belong to the last phrase of a part, so the next part starts with that phrase.
+    """
     whole = np.frombuffer(data, np.uint8)
-    for start in range(0, len(whole) - length + 1, PART):
-        yield start, whole[start:start + PART + length - 1]
+    start, windows = 0, len(whole) - parser.length + 1
+    while start < windows:
+        found = parser.phrases(whole[start:start + PART + parser.length - 1])
+        offset, start = start, start + PART
+        if start < windows:
+            start = offset + int(found[2][-1])
+            found = tuple(column[:-1] for column in found)
+        shared, hashed, first, number, trigger = found
+        yield shared, hashed, first + offset, number, trigger + offset
 
 
 def _rows(key: list[int], columns: list[list[np.ndarray]]) -> pa.RecordBatch:
@@ -121,10 +132,9 @@ def parse(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             keys, columns = [], [[] for _ in range(5)]
             for key, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                for offset, part in _parts(zstandard.decompress(packed), length):
+                for found in phrases_of(parser, zstandard.decompress(packed)):
                     keys.append(key)
-                    shared, whole, first, number, trigger = parser.phrases(part)
-                    for column, values in zip(columns, (shared, whole, first + offset, number, trigger + offset)):
+                    for column, values in zip(columns, found):
                         column.append(values)
             yield _rows(keys, columns)
 

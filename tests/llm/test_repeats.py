@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from crashcast.llm.repeats import remove_repeats
+from crashcast.llm.repeats import PART, remove_repeats
 
 
 def kept_by_search(texts, length):
@@ -38,6 +38,18 @@ def test_repeats_equal_search_of_all_substrings(spark):
         assert all(a["end"] < b["start"] for a, b in zip(row["removed"], row["removed"][1:]))
 
 
+def test_long_texts_are_compared_as_a_whole(spark):
+    chosen = random.Random(8)
+    letters = lambda n: "".join(chosen.choices("abcdefgh ", k=n))
+    passage = letters(300)
+    # The passage also lies across the place where a long text's first part ends.
+    texts = [letters(2 * PART + 5_000), letters(PART - 150) + passage + letters(PART), "see " + passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: bytes(r["kept"]) for r in remove_repeats(docs, length=64).collect()}
+    assert [len(rows[i]) for i in range(3)] == [len(k) for k in kept_by_search(texts, 64)]
+    assert [rows[i] for i in range(3)] == kept_by_search(texts, 64)
+
+
 def test_odd_documents(odd_docs, odd_rows, no_docs):
     rows = remove_repeats(odd_docs).collect()
     assert len(rows) == len(odd_rows)
