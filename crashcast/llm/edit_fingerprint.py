@@ -21,6 +21,8 @@ SAMPLES = 128
 BAND = 6
 BANDS_AT_ONCE = 7
 CHARS_AT_ONCE = 4_000_000
+#: Members of a band that are compared with as many others in one place.
+BLOCK = 256
 #: With fewer texts left than this, a plain loop is faster than array steps.
 FEW = 12
 _TIME, _CHAR, _MIX = 0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D
@@ -117,29 +119,61 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(equal) / SAMPLES
 
 
+def _remaining_links(members: DataFrame, least: float) -> DataFrame:
+    """Links between all members ``(band, node, root, fingerprint)`` of one band whose roots differ.
+
+    Each such pair has a member outside the most common root of the band.  These
+    members and all others are dealt into blocks, and each two blocks meet in one
+    place, so no band has to fit into one task.
+    """
+    parts = members.groupBy("band", "root").agg(F.count("*").alias("n"))
+    bands = (parts.groupBy("band").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("main"))
+             .where("all > most"))
+    blocks = lambda count: F.ceil(count / BLOCK).cast("int")
+    slot = lambda count: F.pmod(F.xxhash64("node", F.lit(1)), blocks(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+    rows = members.join(bands.withColumn("few", F.col("all") - F.col("most")), "band")
+    outer = (rows.where("root <> main").withColumn("row", slot(F.col("few")))
+             .select("band", "row", every(F.col("all")).alias("column"), F.col("node").alias("a"), F.col("root").alias("root_a"),
+                     F.col("fingerprint").alias("print_a")))
+    inner = (rows.withColumn("column", slot(F.col("all")))
+             .select("band", "column", every(F.col("few")).alias("row"), F.col("node").alias("b"), F.col("root").alias("root_b"),
+                     F.col("fingerprint").alias("print_b"), (F.col("root") == F.col("main")).alias("in_main")))
+    meet = ((outer["band"] == inner["band"]) & (outer["row"] == inner["row"]) & (outer["column"] == inner["column"])
+            & (F.col("root_a") != F.col("root_b")) & (F.col("in_main") | (F.col("a") < F.col("b")))
+            & (likeness(F.col("print_a"), F.col("print_b")) >= least))
+    return outer.join(inner, meet).select("a", "b")
+
+
 def near_duplicate_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """Groups of distinct ``fingerprint`` values linked by a likeness of ``least`` or more.
 
-    Returns ``(fingerprint, group)``.  Each fingerprint is compared with the first
-    one of every band that it shares.  Bands are taken a few at a time, and who is
-    alike to a first one is not compared again, so a large group of copies costs
-    rows in proportion to its size.  Two alike texts stay apart only if other texts,
-    alike to neither, come first in all bands that they share.
+    Returns ``(fingerprint, group)``.  Every two fingerprints that share a band are
+    compared, unless links already connect them.  Comparing all with one member of
+    each band first connects most of a large group of copies, so its size costs rows
+    in proportion.  Of pairs with a likeness of 0.8, about one in 600 shares no band.
     """
     nodes = saved(prints.select("fingerprint").distinct().withColumn("node", F.xxhash64("fingerprint")), "nodes")
     bands = [F.xxhash64(F.lit(i), F.substr("fingerprint", F.lit(1 + i * 2 * BAND), F.lit(2 * BAND)))
              for i in range(SAMPLES // BAND)]
-    left, links = nodes, None
+    # A node is always connected to its root, so nodes with the same root need no comparison.
+    rooted, links = nodes.withColumn("root", F.col("node")), None
     for first in range(0, len(bands), BANDS_AT_ONCE):
-        members = left.select("node", F.explode(F.array(*bands[first:first + BANDS_AT_ONCE])).alias("band"))
-        leaders = members.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-        pairs = members.join(leaders, "band").where("node <> leader").select("node", "leader").distinct()
+        members = rooted.select("node", "root", F.explode(F.array(*bands[first:first + BANDS_AT_ONCE])).alias("band"))
+        leaders = (members.groupBy("band").agg(F.min(F.struct("root", F.xxhash64("node", "band"), "node")).alias("first"),
+                                               F.max("root").alias("high"))
+                   .where("first.root < high").select("band", F.col("first.node").alias("leader"), F.col("first.root").alias("low")))
+        pairs = members.join(leaders, "band").where("root <> low").select("node", "leader", "low").distinct()
         alike = likeness(F.col("fingerprint"), F.col("leading")) >= least
-        near = saved(pairs.join(left, "node")
-                     .join(left.select(F.col("node").alias("leader"), F.col("fingerprint").alias("leading")), "leader")
-                     .where(alike).select(F.col("node").alias("a"), F.col("leader").alias("b")), "near")
-        links = near if links is None else links.unionByName(near)
-        left = left.join(near.select(F.col("a").alias("node")).distinct(), "node", "left_anti")
-    groups = components(links)
+        near = saved(pairs.join(nodes, "node")
+                     .join(nodes.select(F.col("node").alias("leader"), F.col("fingerprint").alias("leading")), "leader")
+                     .where(alike).select(F.col("node").alias("a"), F.col("leader").alias("b"), "low"), "near")
+        links = near.select("a", "b") if links is None else links.unionByName(near.select("a", "b"))
+        lower = near.groupBy(F.col("a").alias("node")).agg(F.min("low").alias("low"))
+        rooted = saved(rooted.join(lower, "node", "left").withColumn("root", F.least("root", "low")).drop("low"), "roots")
+    members = rooted.select("node", "root", F.explode(F.array(*bands)).alias("band"))
+    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    members = saved(members.join(mixed, "band").join(nodes, "node"), "mixed-bands")
+    groups = components(links.unionByName(_remaining_links(members, least)))
     return (nodes.join(groups, "node", "left")
             .select("fingerprint", F.coalesce("root", "node").alias("group")))

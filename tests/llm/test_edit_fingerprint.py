@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from crashcast.llm.edit_fingerprint import edit_fingerprint, edit_fingerprints, near_duplicate_groups
+from crashcast.llm.edit_fingerprint import BAND, SAMPLES, edit_fingerprint, edit_fingerprints, near_duplicate_groups
 
 
 def share(a, b):
@@ -47,3 +47,44 @@ def test_groups_join_edited_copies(spark, odd_docs, odd_rows, no_docs):
     odd = odd_docs.select("doc_id", edit_fingerprint(F.col("text")).alias("fingerprint"))
     assert odd.join(near_duplicate_groups(odd), "fingerprint").count() == len(odd_rows)
     assert near_duplicate_groups(no_docs.select("fingerprint")).count() == 0
+
+
+def test_groups_equal_a_comparison_of_all_pairs(spark):
+    chosen = random.Random(7)
+    fresh = lambda n: [chosen.randrange(256) for _ in range(n)]
+    prints = []
+    for _ in range(60):  # chains: each is like the one before it, but not like the one before that
+        one = fresh(SAMPLES)
+        for _ in range(6):
+            prints.append(bytes(one))
+            for at in chosen.sample(range(SAMPLES), 22):
+                one[at] = chosen.randrange(256)
+    shared = fresh(BAND)  # one large band of unlike texts, some of them in pairs
+    for _ in range(350):
+        one = shared + fresh(SAMPLES - BAND)
+        prints += [bytes(one), bytes(one[:-20] + fresh(20))]
+
+    root = list(range(len(prints)))
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    bands = {}
+    for i, p in enumerate(prints):
+        for k in range(SAMPLES // BAND):
+            bands.setdefault((k, p[k * BAND:(k + 1) * BAND]), []).append(i)
+    for members in bands.values():
+        for i in members:
+            for j in members:
+                if i < j and top(i) != top(j) and sum(map(int.__eq__, prints[i], prints[j])) >= 0.8 * SAMPLES:
+                    root[top(i)] = top(j)
+    wanted = {}
+    for i, p in enumerate(prints):
+        wanted.setdefault(top(i), set()).add(p.hex())
+
+    found = {}
+    for r in near_duplicate_groups(spark.createDataFrame([(p.hex(),) for p in prints], "fingerprint string")).collect():
+        found.setdefault(r["group"], set()).add(r["fingerprint"])
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, wanted.values()))
