@@ -107,7 +107,7 @@ def describe(messages: DataFrame) -> DataFrame:
         return F.coalesce(c.cast("string"), F.lit(""))
 
     summary = F.concat(
-        F.lit("severity "), txt(F.col("severity_rounded")),
+        F.lit("New accident: Severity "), txt(F.col("severity_rounded")),
         F.lit(" ("), txt(F.col("severity_name")), F.lit(") - Duration: "),
         txt(F.col("duration_display")),
         F.lit(" - Location: ["), txt(numbers.fixed_decimals(F.col("lat"), 4)), F.lit(", "),

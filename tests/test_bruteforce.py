@@ -55,7 +55,7 @@ def _expected_text(r):
     def s(v):
         return "" if v is None else v
 
-    summary = (f"severity {sev} ({name}) - Duration: {s(dur)} - Location: "
+    summary = (f"New accident: Severity {sev} ({name}) - Duration: {s(dur)} - Location: "
                f"[{_fixed4(r['lat'])}, {_fixed4(r['lng'])}] - Weather: {s(r['weather'])}")
     detail = (f"Location: {s(r['city'])}, {s(r['street'])} | Weather: {s(r['weather'])} | "
               f"Temperature: {_shortest(r['temperature'])}°F | Time: {s(r['time'])}")
