@@ -23,6 +23,18 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_in_rocksdb(spark: SparkSession) -> None:
+    """Let streams of this session keep their state in RocksDB rather than on the JVM heap.
+
+    A stream takes the setting over when it first starts; all streams of this library use it.
+    """
+    spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashcast.functions import messages as msg
 from crashcast.operators import map_state
 from crashcast.plans import messages as pm
-from crashcast.session import new_run_dir, use_utc
+from crashcast.session import keep_state_in_rocksdb, new_run_dir, use_utc
 from crashcast.sources.tables import table_path
 from crashcast.sources.topic import stream_topic, write_messages
 from crashcast.streaming import sinks
@@ -89,8 +89,6 @@ def relay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- per-location state ------------------------------------------------------------
 
 LOCATION = ["lat", "lng"]
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_location_state(records: DataFrame, state_dir: str, rejects_dir: str, checkpoint: str,
@@ -115,16 +113,9 @@ def start_location_state(records: DataFrame, state_dir: str, rejects_dir: str, c
         sinks.write_upserts(batch, state_dir, LOCATION, batch_id, snapshot_every)
 
     opts = trigger or {"processingTime": "2 seconds"}
-    # Keyed state grows with the number of locations: it is kept in RocksDB rather than on
-    # the JVM heap.  A stream takes the setting over when it starts; the session's own stays.
-    conf = records.sparkSession.conf
-    own = conf.get(STATE_STORE)
-    conf.set(STATE_STORE, ROCKSDB_PROVIDER)
-    try:
-        q_state = (flat.writeStream.outputMode("update").foreachBatch(upsert)
-                   .option("checkpointLocation", f"{checkpoint}/state").trigger(**opts).start())
-    finally:
-        conf.set(STATE_STORE, own)
+    keep_state_in_rocksdb(records.sparkSession)
+    q_state = (flat.writeStream.outputMode("update").foreachBatch(upsert)
+               .option("checkpointLocation", f"{checkpoint}/state").trigger(**opts).start())
     q_rejects = (pm.rejects_from(records).writeStream.format("parquet").option("path", rejects_dir)
                  .option("checkpointLocation", f"{checkpoint}/rejects").trigger(**opts).start())
     return q_state, q_rejects
