@@ -8,8 +8,8 @@
 ``job`` runs one batch job over the tables in DATA_DIR and writes its result
 as Parquet to OUT.  ``serve-scoring`` scores records arriving as files under
 INCOMING, publishing messages under OUT (and to Kafka with ``--kafka-option``),
-until stopped.  ``serve-map-state`` keeps per-location state and the
-event log from the prediction topic under OUT, until stopped.  ``serve-relay``
+until stopped.  ``serve-map-state`` keeps per-location state, the event log,
+hourly counts and incidents from the prediction topic under OUT, until stopped.  ``serve-relay``
 passes each valid message of the topic on, unchanged, under OUT.  Streaming
 services resume from their checkpoints under OUT after a restart.
 """
@@ -21,7 +21,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashcast.plans import history, incoming, messages, scoring
+from crashcast.plans import history, importance, incoming, messages, monitoring, scoring, tuning
+from crashcast.streaming import vocabularies
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_accident_history": history.load_accident_history,
@@ -42,6 +43,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "latest_by_location": messages.latest_by_location,
     "location_cell_state": messages.location_cell_state,
     "recent_events": messages.recent_events,
+    "tune_models": tuning.tune_models,
+    "feature_importance": importance.feature_importance,
+    "refresh_vocabularies": vocabularies.refresh_vocabularies,
+    "feature_drift": monitoring.feature_drift,
+    "duration_outcomes": monitoring.duration_outcomes,
+    "locate_unknown_cities": monitoring.locate_unknown_cities,
+    "daily_open_accidents": monitoring.daily_open_accidents,
 }
 
 
@@ -75,18 +83,23 @@ def serve_map_state(spark: SparkSession, topic: str, out: str, trigger_seconds:
                     kafka: dict[str, str]) -> None:
     from crashcast.session import use_utc
     from crashcast.sources.topic import stream_topic
+    from crashcast.streaming.incidents import start_incident_log
+    from crashcast.streaming.surges import start_hourly_counts
     from crashcast.streaming.topic import start_event_log, start_location_state
 
     use_utc(spark)
     records = (stream_topic(spark, fmt="kafka", options=kafka) if kafka
                else stream_topic(spark, topic))
     trigger = {"processingTime": f"{trigger_seconds} seconds"}
-    queries = [*start_location_state(records, f"{out}/state", f"{out}/rejects",
-                                     f"{out}/_checkpoint", trigger),
-               start_event_log(records, f"{out}/log", f"{out}/_checkpoint/log", trigger=trigger)]
-    spark.streams.awaitAnyTermination()
-    for q in queries:
-        q.stop()
+    start_location_state(records, f"{out}/state", f"{out}/rejects", f"{out}/_checkpoint", trigger)
+    start_event_log(records, f"{out}/log", f"{out}/_checkpoint/log", trigger=trigger)
+    start_hourly_counts(records, f"{out}/hourly", f"{out}/_checkpoint/hourly", trigger)
+    start_incident_log(records, f"{out}/incidents", f"{out}/_checkpoint/incidents", trigger)
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:  # one that ends or fails takes the others along, so that a restart resumes them all
+        for query in spark.streams.active:
+            query.stop()
 
 
 def serve_relay(spark: SparkSession, topic: str, out: str, trigger_seconds: float,

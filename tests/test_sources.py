@@ -12,7 +12,7 @@ from crashcast.plans import scoring
 from crashcast.session import model_dir
 from crashcast.sources.schemas import ACCIDENT_HISTORY, INCOMING_ACCIDENTS
 from crashcast.sources.tables import from_records, read_csv, read_table
-from crashcast.sources.topic import read_topic, write_messages
+from crashcast.sources.topic import MAX_OFFSETS_PER_TRIGGER, read_topic, stream_topic, write_messages
 
 
 def test_csv_with_declared_schema_round_trips(spark, sf0001):
@@ -78,3 +78,64 @@ def test_command_line_job_writes_its_result(spark, sf0001):
     cli.run_job(spark, "slot_duration_summary", sf0001, out)
     assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(
         map(tuple, history.slot_duration_summary(spark, sf0001).collect()))
+
+
+class Connector:
+    """Stands in for a Kafka reader or writer: notes its format and options, and loads made-up records."""
+
+    def __init__(self, records=None):
+        self.records, self.given = records, {}
+        self.read = self.readStream = self.write = self
+
+    def format(self, name):
+        self.given["format"] = name
+        return self
+
+    def options(self, **options):
+        self.given.update(options)
+        return self
+
+    def load(self):
+        return self.records
+
+    def save(self):
+        self.given["saved"] = True
+
+    def select(self, column):
+        self.given["selected"] = str(column)
+        return self
+
+
+def test_kafka_records_get_the_topic_columns(spark):
+    records = spark.createDataFrame(
+        [(3, 7, dt.datetime(2024, 1, 1), bytearray(b"{}"), bytearray(b"k"), "crashes", 0)],
+        "partition int, offset long, timestamp timestamp, value binary, key binary, topic string, timestampType int")
+    for read, limits in ((read_topic, {}), (stream_topic, {"maxOffsetsPerTrigger": str(MAX_OFFSETS_PER_TRIGGER)})):
+        source = Connector(records)
+        table = read(source, fmt="kafka", options={"subscribe": "crashes"})
+        assert table.dtypes == [("msg_partition", "bigint"), ("msg_offset", "bigint"), ("msg_time", "timestamp"), ("msg_value", "binary")]
+        assert tuple(table.first()) == (3, 7, dt.datetime(2024, 1, 1), bytearray(b"{}"))
+        assert source.given == {"format": "kafka", "subscribe": "crashes", "startingOffsets": "earliest", **limits}
+        assert read(Connector(records), fmt="kafka", options={"startingOffsets": "latest"}).count() == 1
+
+
+def test_kafka_messages_are_written_unkeyed(spark):
+    sink = Connector()
+    write_messages(sink, fmt="kafka", options={"topic": "crashes"})
+    assert sink.given == {"format": "kafka", "topic": "crashes", "saved": True, "selected": sink.given["selected"]}
+    assert "value" in sink.given["selected"] and "key" not in sink.given["selected"]
+
+
+def test_a_failed_map_stream_stops_the_others(spark, sf0001, monkeypatch):
+    from crashcast import cli
+    from crashcast.streaming import topic
+
+    def fail(*_args, **_named):
+        raise OSError("made-up failure of one stream")
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="serve-"), "topic")
+    read_table(spark, sf0001, "prediction_messages").limit(20).write.parquet(folder)
+    monkeypatch.setattr(topic.sinks, "write_slot", fail)
+    with pytest.raises(Exception, match="made-up failure"):
+        cli.serve_map_state(spark, folder, os.path.join(os.path.dirname(folder), "out"), 1.0, {})
+    assert not spark.streams.active
