@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.llm import decontaminate, packing, pii, quality, repeats, secret_scan, shards, simhash, url_filter
+from crashcast.llm import (
+    decontaminate, main_text, packing, pii, quality, ranked_search, repeats, secret_scan, shards, simhash, url_filter)
 from crashcast.llm.common import read, saved, span_list
 
 
@@ -103,3 +104,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     lengths = F.transform("removed", lambda s: s["end"] - s["start"])
     return stripped.select("doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
                            F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text.extract_main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item by their words."""
+    found = ranked_search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.withColumnRenamed("query_id", "item_id")
