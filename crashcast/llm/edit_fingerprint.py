@@ -112,15 +112,29 @@ def edit_fingerprint(text: Column) -> Column:
     return of(text)
 
 
+def packed(fingerprint: Column) -> Column:
+    """A fingerprint's samples, eight to a long."""
+    starts = F.sequence(F.lit(1), F.lit(2 * SAMPLES - 15), F.lit(16))
+    return F.transform(starts, lambda at: F.conv(F.substr(fingerprint, at, F.lit(16)), 16, -10).cast("long"))
+
+
+def _packed_likeness(a: Column, b: Column) -> Column:
+    def differing(x: Column, y: Column) -> Column:
+        bits = x.bitwiseXOR(y)
+        for shift in (4, 2, 1):  # gathers each byte's bits in its lowest one
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+
+    return 1 - F.aggregate(F.zip_with(a, b, differing), F.lit(0), lambda total, n: total + n) / SAMPLES
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal samples of two fingerprints, 0 to 1."""
-    samples = F.sequence(F.lit(1), F.lit(2 * SAMPLES - 1), F.lit(2))
-    equal = F.filter(samples, lambda i: F.substr(a, i, F.lit(2)) == F.substr(b, i, F.lit(2)))
-    return F.size(equal) / SAMPLES
+    return _packed_likeness(packed(a), packed(b))
 
 
 def _remaining_links(members: DataFrame, least: float) -> DataFrame:
-    """Links between all members ``(band, node, root, fingerprint)`` of one band whose roots differ.
+    """Links between all members ``(band, node, root, samples)`` of one band whose roots differ.
 
     Each such pair has a member outside the most common root of the band.  These
     members and all others are dealt into blocks, and each two blocks meet in one
@@ -135,13 +149,13 @@ def _remaining_links(members: DataFrame, least: float) -> DataFrame:
     rows = members.join(bands.withColumn("few", F.col("all") - F.col("most")), "band")
     outer = (rows.where("root <> main").withColumn("row", slot(F.col("few")))
              .select("band", "row", every(F.col("all")).alias("column"), F.col("node").alias("a"), F.col("root").alias("root_a"),
-                     F.col("fingerprint").alias("print_a")))
+                     F.col("samples").alias("print_a")))
     inner = (rows.withColumn("column", slot(F.col("all")))
              .select("band", "column", every(F.col("few")).alias("row"), F.col("node").alias("b"), F.col("root").alias("root_b"),
-                     F.col("fingerprint").alias("print_b"), (F.col("root") == F.col("main")).alias("in_main")))
+                     F.col("samples").alias("print_b"), (F.col("root") == F.col("main")).alias("in_main")))
     meet = ((outer["band"] == inner["band"]) & (outer["row"] == inner["row"]) & (outer["column"] == inner["column"])
             & (F.col("root_a") != F.col("root_b")) & (F.col("in_main") | (F.col("a") < F.col("b")))
-            & (likeness(F.col("print_a"), F.col("print_b")) >= least))
+            & (_packed_likeness(F.col("print_a"), F.col("print_b")) >= least))
     return outer.join(inner, meet).select("a", "b")
 
 
@@ -153,27 +167,28 @@ def near_duplicate_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
     each band first connects most of a large group of copies, so its size costs rows
     in proportion.  Of pairs with a likeness of 0.8, about one in 600 shares no band.
     """
-    nodes = saved(prints.select("fingerprint").distinct().withColumn("node", F.xxhash64("fingerprint")), "nodes")
+    distinct = prints.select("fingerprint").distinct()
+    nodes = saved(distinct.select("fingerprint", F.xxhash64("fingerprint").alias("node"), packed(F.col("fingerprint")).alias("samples")), "nodes")
+    samples = nodes.select("node", "samples")
     bands = [F.xxhash64(F.lit(i), F.substr("fingerprint", F.lit(1 + i * 2 * BAND), F.lit(2 * BAND)))
              for i in range(SAMPLES // BAND)]
     # A node is always connected to its root, so nodes with the same root need no comparison.
-    rooted, links = nodes.withColumn("root", F.col("node")), None
+    rooted, links = nodes.select("fingerprint", "node", F.col("node").alias("root")), None
     for first in range(0, len(bands), BANDS_AT_ONCE):
         members = rooted.select("node", "root", F.explode(F.array(*bands[first:first + BANDS_AT_ONCE])).alias("band"))
         leaders = (members.groupBy("band").agg(F.min(F.struct("root", F.xxhash64("node", "band"), "node")).alias("first"),
                                                F.max("root").alias("high"))
                    .where("first.root < high").select("band", F.col("first.node").alias("leader"), F.col("first.root").alias("low")))
         pairs = members.join(leaders, "band").where("root <> low").select("node", "leader", "low").distinct()
-        alike = likeness(F.col("fingerprint"), F.col("leading")) >= least
-        near = saved(pairs.join(nodes, "node")
-                     .join(nodes.select(F.col("node").alias("leader"), F.col("fingerprint").alias("leading")), "leader")
+        alike = _packed_likeness(F.col("samples"), F.col("leading")) >= least
+        near = saved(pairs.join(samples, "node").join(samples.toDF("leader", "leading"), "leader")
                      .where(alike).select(F.col("node").alias("a"), F.col("leader").alias("b"), "low"), "near")
         links = near.select("a", "b") if links is None else links.unionByName(near.select("a", "b"))
         lower = near.groupBy(F.col("a").alias("node")).agg(F.min("low").alias("low"))
         rooted = saved(rooted.join(lower, "node", "left").withColumn("root", F.least("root", "low")).drop("low"), "roots")
     members = rooted.select("node", "root", F.explode(F.array(*bands)).alias("band"))
     mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    members = saved(members.join(mixed, "band").join(nodes, "node"), "mixed-bands")
+    members = saved(members.join(mixed, "band").join(samples, "node"), "mixed-bands")
     groups = components(links.unionByName(_remaining_links(members, least)))
-    return (nodes.join(groups, "node", "left")
+    return (nodes.drop("samples").join(groups, "node", "left")
             .select("fingerprint", F.coalesce("root", "node").alias("group")))
