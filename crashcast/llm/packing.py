@@ -138,14 +138,15 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, full_from: float = 0.98,
-         items_per_task: int = 100_000) -> DataFrame:
+         items_per_task: int = 100_000, least_joined: float = 0.01) -> DataFrame:
     """Place pieces with a ``length`` of 1 to ``capacity`` into as few sequences as it can.
 
     Adds ``sequence_id`` (any distinct numbers) and ``offset`` (tokens before the
     piece in its sequence).  Every row is placed, repeated rows separately.  Bins
     filled to ``full_from`` are final; the others are packed again as items by a
-    quarter of the tasks, until one task has seen them all or a round of all
-    tasks can no longer join any.  Empty input gives an empty result.
+    quarter of the tasks, but never more than ``items_per_task`` by one, until one
+    task has seen them all or a round joins less than the share ``least_joined``
+    of them.  Empty input gives an empty result.
     """
     pieces = saved(pieces.select(F.struct(*(f"`{c}`" for c in pieces.columns if c not in ("sequence_id", "offset"))).alias("row"),
                                  "length", F.monotonically_increasing_id().alias("item")), "pieces")
@@ -170,12 +171,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, full_from: float = 0.98,
                        F.array("item").alias("items"), F.array(F.col("length").cast("int")).alias("sizes")))
     count, tasks, packed = waiting.count(), None, []
     while count:
-        tasks = -(-count // items_per_task) if tasks is None else max(1, min(tasks // 4, -(-count // items_per_task)))
+        tasks = max(-(-count // items_per_task), (tasks or 0) // 4)
         done = saved(waiting.repartition(tasks).mapInPandas(fit, schema), "bins")
         packed.append(done.where("final"))
         waiting = done.where("not final")
         before, count = count, waiting.count()
-        if tasks == 1 or count == before:
+        if tasks == 1 or count > (1 - least_joined) * before:
             packed.append(waiting)
             break
     placed = pieces.where(F.col("length") >= capacity).select(

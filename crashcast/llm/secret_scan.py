@@ -24,9 +24,14 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}+={0,2}"
 ENCODINGS = {
     "hex": "0123456789abcdef",
     "upper_hex": "0123456789ABCDEF",
+    "lower_letters": "abcdefghijklmnopqrstuvwxyz",
+    "upper_letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+#: Letters of a single case are tested from this length on.
+ONE_CASE_FROM = 32
 P_BINS = 400
 BINS_PER_DECADE = 20
 KINDS = ["assign", "access", "hex", "random"]
@@ -75,11 +80,12 @@ def randomness(values: Column, symbols: Column) -> Column:
 
 
 def candidate_tokens(text: Column) -> Column:
-    """Long tokens that mix letters and digits, with encoding, length class and binned p-value.
+    """Long tokens with encoding, length class and binned p-value.
 
-    Gives ``array<struct<start, end, encoding, size, bin>>``; bin 0 holds p-values near 1.
+    Numbers are left out, and so are letters of one case below ``ONE_CASE_FROM``: so few
+    letters cannot tell a key from a long word.  Gives ``array<struct<start, end, encoding, size, bin>>``; bin 0 holds p-values near 1.
     """
-    mixed = lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]")
+    testable = f"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z].*[A-Z]|[A-Z].*[a-z]|[A-Za-z]{{{ONE_CASE_FROM}}}"
 
     def score(span: Column) -> Column:
         return let(F.translate(F.rtrim(span["match"], F.lit("=")), "-_", "+/"), lambda plain: let(
@@ -95,7 +101,7 @@ def candidate_tokens(text: Column) -> Column:
                         F.floor(F.log2(F.length(plain))).cast("int").alias("size"),
                         F.least(F.greatest(binned, F.lit(0)), F.lit(P_BINS)).cast("int").alias("bin"))
 
-    return F.transform(F.filter(match_spans(text, TOKEN), mixed), score)
+    return F.transform(F.filter(match_spans(text, TOKEN), lambda s: s["match"].rlike(testable)), score)
 
 
 def ruled_out_from(docs: DataFrame, text: str = "text", rate: float = 0.01) -> dict[tuple[str, int], int]:

@@ -51,3 +51,18 @@ def test_packing_in_rounds_is_tight(spark):
     used = placed.groupBy("sequence_id").agg(F.sum("length").alias("used"), F.count("*").alias("n")).collect()
     assert sum(r["n"] for r in used) == 6000 and max(r["used"] for r in used) <= 1000
     assert len(used) <= 1.02 * -(-sum(r["used"] for r in used) // 1000)
+
+
+def test_half_full_bins_never_gather_in_one_task(spark, monkeypatch):
+    tasks, save = [], packing.saved
+
+    def noted(df, purpose):
+        if purpose == "bins":
+            tasks.append(df.rdd.getNumPartitions())
+        return save(df, purpose)
+
+    monkeypatch.setattr(packing, "saved", noted)
+    pieces = spark.range(5000).select("id", F.lit(600).alias("length"))  # no two fit together
+    placed = packing.pack(pieces, capacity=1000, items_per_task=500)
+    assert placed.select("sequence_id").distinct().count() == 5000
+    assert tasks and min(tasks) >= 10
