@@ -39,9 +39,9 @@ def feature_drift(old: DataFrame, new: DataFrame, numbers: dict[str, Column],
               .groupBy("feature", "number", "category").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
               .checkpoint())
     present = F.col("number").isNotNull() | F.col("category").isNotNull()
-    totals = counts.groupBy("feature").agg(
+    totals = F.broadcast(counts.groupBy("feature").agg(
         *[F.coalesce(F.sum(F.when(present, F.col(s))), F.lit(0)).alias(f"{s}_present") for s in ("old", "new")],
-        *[F.sum(s).alias(f"{s}_rows") for s in ("old", "new")])
+        *[F.sum(s).alias(f"{s}_rows") for s in ("old", "new")]))  # one row per feature
 
     def apart(old_count: str, new_count: str) -> Column:
         return F.abs(F.try_divide(old_count, "old_present") - F.try_divide(new_count, "new_present"))
