@@ -4,7 +4,9 @@ A classifier learned from labelled documents gives each text's evidence.  Summed
 over hosts and over paths within hosts, the evidence gives posteriors for how much
 acceptable text a site carries.  A path with few documents is shrunk towards its
 host and a small host towards all hosts, by as much as the sites themselves vary.
-The path's posterior then replaces the overall rate as each document's prior.
+The path's posterior then replaces the overall rate as each document's prior.  A
+document's own evidence is left out of the posteriors it is judged by, so that it
+counts once.
 """
 
 from __future__ import annotations
@@ -21,6 +23,11 @@ from crashcast.llm.common import matching, saved
 #: Words, and runs of other characters between them.
 TOKENS = r"\p{L}+|[^\p{L}\s]+"
 
+#: No limit on the vocabulary: it is bounded by the labelled examples.
+ALL_WORDS = 2**31 - 1
+#: A path with more than this share of all documents is hot; there are fewer than 1,000 such paths.
+HOT_SHARE = 0.001
+
 
 def _logit(p: Column) -> Column:
     safe = F.least(F.greatest(p, F.lit(1e-9)), F.lit(1 - 1e-9))
@@ -33,14 +40,15 @@ def _sigmoid(x: Column) -> Column:
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
                    targets: dict[str, int] | None = None, max_examples: int = 20_000,
-                   max_words: int = 1 << 14, strength: float = 0.04) -> tuple[PipelineModel, dict[str, str]] | None:
+                   strength: float = 0.04) -> tuple[PipelineModel, dict[str, str]] | None:
     """Fit one sparse logistic regression per label column on the words that a text contains.
 
     ``targets`` maps each label column to its acceptable value.  At most
     ``max_examples`` labelled documents are used, chosen by a hash of their ids,
-    so the training set is small enough to send to every executor; of their words
-    the ``max_words`` most frequent count.  The penalty on weights is ``strength``
-    over the root of the number of examples.  Returns the model and, for each label column, its probability column; None without labels.
+    so the training set is small enough to send to every executor; every word that
+    at least five of them contain counts.  The penalty on weights is ``strength``
+    over the root of the number of examples.  Returns the model and, for each label
+    column, its probability column; None without labels.
     """
     targets = targets or {"quality": 1, "toxic": 0}
     ids = F.col(f"`{id_column}`")
@@ -52,7 +60,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     if not count:
         return None
     tokenizer = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKENS, gaps=False)
-    words = (CountVectorizer(inputCol="_tokens", outputCol="_words", vocabSize=max_words, minDF=min(5, count), binary=True)
+    words = (CountVectorizer(inputCol="_tokens", outputCol="_words", vocabSize=ALL_WORDS, minDF=min(5, count), binary=True)
              .fit(tokenizer.transform(examples)))
     stages = [tokenizer, words]
     ready = PipelineModel(stages).transform(examples).drop("_tokens", "_text").persist()
@@ -71,19 +79,21 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     return (PipelineModel(stages), columns) if columns else None
 
 
-def _prior(groups: DataFrame, total: str, good: str) -> tuple[float, float]:
-    """Mean rate of groups and how many documents of prior weight it has, by the method of moments.
+def _prior_weight(groups: DataFrame, total: str, good: str, parent_total: Column, parent_good: Column) -> float:
+    """How many documents the parent's rate is worth as a prior for its groups, by the method of moments.
 
-    The less the groups' rates vary beyond chance, the stronger the prior.
+    The less the groups' rates vary around their own parent's beyond chance, the
+    more it is worth.  A group that is all of its parent tells nothing.
     """
-    rate = F.col(good) / F.col(total)
-    docs, mean = groups.agg(F.sum(total), F.sum(good) / F.sum(total)).first()
-    if not docs:
-        return 0.5, 1.0
-    spread, chance = groups.agg(F.sum(F.col(total) * F.pow(rate - mean, F.lit(2))) / docs,
-                                F.count("*") * mean * (1 - mean) / docs).first()
-    extra = max(spread - chance, 1e-6)
-    return mean, max(1.0, mean * (1 - mean) / extra - 1)
+    rate = parent_good / parent_total
+    free = 1 - F.col(total) / parent_total
+    chance = rate * (1 - rate)
+    spread, expected, size, typical = groups.agg(
+        F.sum(F.col(total) * F.pow(F.col(good) / F.col(total) - rate, F.lit(2))), F.sum(chance * free),
+        F.sum(F.col(total) * free), F.sum(chance * F.col(total)) / F.sum(total)).first()
+    if not size:
+        return 1.0
+    return max(1.0, typical / max((spread - expected) / size, 1e-6) - 1)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -92,7 +102,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     Returns one row per input row: the id, ``text_hash``, ``evidence`` (the
     classifier's probability that the text is acceptable), ``host_rate`` and
-    ``path_rate`` (shrunken site posteriors), ``acceptable`` (all combined) and
+    ``path_rate`` (shrunken posteriors of the site's other documents), ``acceptable`` (all combined) and
     ``keep``.  Null hosts and paths are sites like any other, null text is empty
     text.  Without labels of both kinds the evidence is one half everywhere and
     every document is kept.
@@ -113,14 +123,21 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     paths = scored.groupBy("_host", "_path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good"))
     hosts = paths.groupBy("_host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
-    overall, host_weight = _prior(hosts, "host_n", "host_good")
-    _, path_weight = _prior(paths, "n", "good")
-    host_rate = (F.col("host_good") + overall * host_weight) / (F.col("host_n") + host_weight)
-    path_rate = (F.col("good") + F.col("host_rate") * path_weight) / (F.col("n") + path_weight)
-    sites = (paths.join(hosts, "_host").withColumn("host_rate", host_rate).withColumn("path_rate", path_rate)
-             .select("_host", "_path", "host_rate", "path_rate"))
-    acceptable = _sigmoid(_logit(F.col("evidence")) + _logit(F.col("path_rate")) - _logit(F.lit(overall)))
-    return (scored.join(sites, ["_host", "_path"]).withColumn("acceptable", acceptable)
+    sites = saved(paths.join(hosts, "_host"), "sites")
+    count, good = hosts.agg(F.sum("host_n"), F.sum("host_good")).first()
+    overall = good / count if count else 0.5
+    host_weight = _prior_weight(hosts, "host_n", "host_good", F.lit(count), F.lit(good))
+    path_weight = _prior_weight(sites, "n", "good", F.col("host_n"), F.col("host_good"))
+
+    # Documents of hot paths meet their site by broadcast, all others by shuffle.
+    hot = F.broadcast(sites.where(F.col("n") > HOT_SHARE * (count or 0)))
+    keys = ["_host", "_path"]
+    placed = scored.join(hot, keys).unionByName(scored.join(hot, keys, "left_anti").join(sites, keys))
+    own = F.col("evidence")
+    host_rate = (F.col("host_good") - own + overall * host_weight) / (F.col("host_n") - 1 + host_weight)
+    path_rate = (F.col("good") - own + F.col("host_rate") * path_weight) / (F.col("n") - 1 + path_weight)
+    acceptable = _sigmoid(_logit(own) + _logit(F.col("path_rate")) - _logit(F.lit(overall)))
+    return (placed.withColumn("host_rate", host_rate).withColumn("path_rate", path_rate).withColumn("acceptable", acceptable)
             .select(F.col("_id").alias(id_column), "text_hash", "evidence", "host_rate", "path_rate", "acceptable",
                     (F.col("acceptable") >= least).alias("keep")))
 
