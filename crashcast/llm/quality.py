@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,6 @@ from crashcast.llm.common import matching, saved
 #: Words, and runs of other characters between them.
 TOKENS = r"\p{L}+|[^\p{L}\s]+"
 
-#: No limit on the vocabulary: it is bounded by the labelled examples.
-ALL_WORDS = 2**31 - 1
 #: A path with more than this share of all documents is hot; there are fewer than 1,000 such paths.
 HOT_SHARE = 0.001
 
@@ -38,6 +36,19 @@ def _sigmoid(x: Column) -> Column:
     return 1 / (1 + F.exp(-x))
 
 
+def _telling_words(examples: DataFrame, misses: dict[str, Column], known: set[str], least_examples: int, pull: float) -> list[str]:
+    """Words not yet known that would get a weight: those on which a classifier misses by more than ``pull`` in sum.
+
+    Words close to that come with them, since they may get one in the next fit.
+    """
+    missed = examples.select(F.explode("_tokens").alias("word"), *(m.alias(c) for c, m in misses.items()))
+    strongest = F.array_max(F.array(*(F.abs(F.sum(c)) for c in misses)))
+    words = missed.groupBy("word").agg(F.count("*").alias("n"), strongest.alias("pull"))
+    close = words.where((F.col("n") >= least_examples) & (F.col("pull") > 0.8 * pull)).select("word", "pull").collect()
+    found = {r["word"]: r["pull"] for r in close if r["word"] not in known}
+    return sorted(found) if any(p > pull for p in found.values()) else []
+
+
 def fit_classifier(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
                    targets: dict[str, int] | None = None, max_examples: int = 20_000,
                    strength: float = 0.04) -> tuple[PipelineModel, dict[str, str]] | None:
@@ -48,35 +59,39 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     so the training set is small enough to send to every executor; every word that
     at least five of them contain counts.  The penalty on weights is ``strength``
     over the root of the number of examples.  Returns the model and, for each label
-    column, its probability column; None without labels.
+    column, its probability column; None without labels of both kinds or without
+    words that tell them apart.
+
+    The penalty leaves most words without a weight.  So the fit starts with the
+    words that pull harder than the penalty when nothing is known, and is repeated
+    with those that still do, until the words left out would all get none.
     """
     targets = targets or {"quality": 1, "toxic": 0}
     ids = F.col(f"`{id_column}`")
-    chosen = (labels.select(ids.alias("_labelled"), *(F.col(c).cast("double").alias(f"_{c}") for c in targets))
+    chosen = (labels.select(ids.alias("_labelled"), *((F.col(c) == good).cast("double").alias(f"_{c}") for c, good in targets.items()))
               .dropna().orderBy(F.xxhash64("_labelled"), "_labelled").limit(max_examples))
-    examples = saved(docs.select(ids.alias("_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
-                     .join(F.broadcast(chosen), F.col("_id") == F.col("_labelled")).drop("_labelled"), "examples")
-    count = examples.count()
-    if not count:
-        return None
     tokenizer = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKENS, gaps=False)
-    words = (CountVectorizer(inputCol="_tokens", outputCol="_words", vocabSize=ALL_WORDS, minDF=min(5, count), binary=True)
-             .fit(tokenizer.transform(examples)))
-    stages = [tokenizer, words]
-    ready = PipelineModel(stages).transform(examples).drop("_tokens", "_text").persist()
-    columns = {}
-    for column, good in targets.items():
-        seen = {r[0] for r in ready.select(f"_{column}").distinct().collect()}
-        if len(seen) < 2:
-            continue  # nothing to tell apart
-        labelled = ready.withColumn("_good", (F.col(f"_{column}") == good).cast("double"))
-        model = LogisticRegression(featuresCol="_words", labelCol="_good", probabilityCol=f"_p_{column}",
-                                   rawPredictionCol=f"_raw_{column}", predictionCol=f"_is_{column}",
-                                   elasticNetParam=1.0, regParam=strength / count ** 0.5, maxIter=60, standardization=False)
-        stages.append(model.fit(labelled))
-        columns[column] = f"_p_{column}"
-    ready.unpersist()
-    return (PipelineModel(stages), columns) if columns else None
+    labelled = (docs.select(ids.alias("_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
+                .join(F.broadcast(chosen), F.col("_id") == F.col("_labelled")))
+    examples = saved(tokenizer.transform(labelled).select(F.array_distinct("_tokens").alias("_tokens"), *(f"_{c}" for c in targets)),
+                     "examples")
+    count, *rates = examples.agg(F.count("*"), *(F.avg(f"_{c}") for c in targets)).first()
+    misses = {c: F.col(f"_{c}") - rate for c, rate in zip(targets, rates) if count and 0 < rate < 1}
+    if not misses:
+        return None
+    penalty = strength / count ** 0.5
+    words, fitted, judged = [], [], examples
+    while more := _telling_words(judged, misses, set(words), min(5, count), 1.01 * penalty * count):
+        words += more
+        vectors = CountVectorizerModel.from_vocabulary(words, "_tokens", "_words", binary=True)
+        ready = vectors.transform(examples).coalesce(4).persist()  # few small tasks: each step of the fit is a job
+        fitted = [LogisticRegression(featuresCol="_words", labelCol=f"_{c}", probabilityCol=f"_p_{c}",
+                                     rawPredictionCol=f"_raw_{c}", predictionCol=f"_is_{c}", elasticNetParam=1.0,
+                                     regParam=penalty, maxIter=60, standardization=False).fit(ready) for c in misses]
+        ready.unpersist()
+        judged = PipelineModel([vectors, *fitted]).transform(examples)
+        misses = {c: F.col(f"_{c}") - vector_to_array(f"_p_{c}")[1] for c in misses}
+    return (PipelineModel([tokenizer, vectors, *fitted]), {c: f"_p_{c}" for c in misses}) if fitted else None
 
 
 def _prior_weight(groups: DataFrame, total: str, good: str, parent_total: Column, parent_good: Column) -> float:
@@ -104,7 +119,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     classifier's probability that the text is acceptable), ``host_rate`` and
     ``path_rate`` (shrunken posteriors of the site's other documents), ``acceptable`` (all combined) and
     ``keep``.  Null hosts and paths are sites like any other, null text is empty
-    text.  Without labels of both kinds the evidence is one half everywhere and
+    text.  Without labels of both kinds, or words that tell them apart, the evidence is one half everywhere and
     every document is kept.
     """
     fitted = fit_classifier(docs, labels, id_column, text, **fitting)
