@@ -30,14 +30,13 @@ def nearest_readings(df: DataFrame, key: str, station: str, observed: str, readi
     span = within * 1_000_000
     own = F.floor(F.col("at") / span)
     copies = moments.withColumn("own", own).withColumn("stretch", F.explode(F.array(own - 1, own, own + 1)))
-    stretch = Window.partitionBy(station, "stretch").orderBy("at")
-    before = stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = stretch.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    stretch, so_far = Window.partitionBy(station, "stretch"), (Window.unboundedPreceding, Window.currentRow)
+    before, after = (stretch.orderBy(order).rowsBetween(*so_far) for order in (F.asc("at"), F.desc("at")))
     sides = {}
     for r in readings:
         value = F.when(F.col(r).isNotNull(), F.struct("at", F.col(r).alias("value")))
         sides |= {f"{r}_before": F.last(value, ignorenulls=True).over(before),
-                  f"{r}_after": F.first(value, ignorenulls=True).over(after)}
+                  f"{r}_after": F.last(value, ignorenulls=True).over(after)}
 
     def near(r: str) -> Column:
         def candidate(side: str) -> Column:
