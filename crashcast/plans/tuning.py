@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +39,10 @@ def fold_data(train_side: DataFrame, fold: int) -> mdl.TrainingData:
 
 def fold_scores(data: mdl.TrainingData, candidates: Sequence[tuple[int, int]]) -> list[Row]:
     """Metrics of every model and candidate on the held-out side; none when a side has no rows."""
-    train = data.train.persist(StorageLevel.MEMORY_AND_DISK)
-    held_out = data.test.persist(StorageLevel.MEMORY_AND_DISK)
-    vectors = None
+    if data.train.isEmpty() or data.test.isEmpty():
+        return []
+    prep, vectors = mdl.train_vectors(data.train)
     try:
-        if train.isEmpty() or held_out.isEmpty():
-            return []
-        prep, vectors = mdl.train_vectors(train)
-
         def fit(job):
             name, (trees, depth) = job
             return mdl.fit_forest(vectors, name, f"{name}_{trees}_{depth}", numTrees=trees, maxDepth=depth)
@@ -55,7 +50,7 @@ def fold_scores(data: mdl.TrainingData, candidates: Sequence[tuple[int, int]]) -
         jobs = list(product(mdl.MODELS, candidates))
         with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
             forests = dict(zip(jobs, pool.map(fit, jobs)))
-        predicted = mdl.apply_forests(held_out, prep, forests)
+        predicted = mdl.apply_forests(data.test, prep, forests)
         pairs = F.array(*[
             F.struct(F.lit(name).alias("model"), F.lit(trees).alias("num_trees"), F.lit(depth).alias("max_depth"),
                      F.col(mdl.MODELS[name]).cast("double").alias("label"),
@@ -66,9 +61,7 @@ def fold_scores(data: mdl.TrainingData, candidates: Sequence[tuple[int, int]]) -
         # One row per model and candidate.
         return evaluation.metrics_from_confusion(confusion, group).select(*group, "accuracy", "weighted_f1").collect()
     finally:
-        for cached in (train, held_out, vectors):
-            if cached is not None:
-                cached.unpersist()
+        vectors.unpersist()
 
 
 def cross_validate(train_side: DataFrame, candidates: Sequence[tuple[int, int]] = CANDIDATES) -> list[tuple]:
