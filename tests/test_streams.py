@@ -142,3 +142,12 @@ def test_batch_and_stream_throughput_count_the_same_records(spark, sf0001):
     assert [r["mode"] for r in rows] == ["batch", "stream"]
     assert len({(r["input_rows"], r["messages"], r["unscorable_rows"]) for r in rows}) == 1
     assert all(r["messages"] + r["unscorable_rows"] == r["input_rows"] and r["seconds"] > 0 for r in rows)
+
+
+def test_scoring_a_stream_keeps_messages_not_features(spark, sf0001, monkeypatch):
+    mdl.load_or_train(spark, sf0001, model_dir(spark, sf0001))
+    frame, kept = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+    assert stream_scoring.score_stream(spark, sf0001).count() > 0
+    assert kept == [["record_id", "scorable", "value", "missing"]]
