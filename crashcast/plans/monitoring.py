@@ -89,9 +89,17 @@ def duration_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the saved duration forest did on incoming records whose end is known by now."""
     use_utc(spark)
     models = mdl.load_or_train(spark, data_dir, model_dir(spark, data_dir))
-    records = read_table(spark, data_dir, "incoming_accidents").dropDuplicates(["record_id"])
+    return outcomes(predicted_durations(read_table(spark, data_dir, "incoming_accidents"), models))
+
+
+def predicted_durations(records: DataFrame, models: mdl.Models) -> DataFrame:
+    """``Duration`` and ``duration_prediction`` of each scorable record that has ended, copies once.
+
+    Copies go after scoring, when a record is three numbers, so no text is sorted or shuffled.
+    """
     ended = cleaning.keep_positive_duration(cleaning.with_duration(cleaning.with_parsed_times(records)).drop("Start_TS", "End_TS"))
-    return outcomes(scoring.score_records(ended, models, extra=["Duration"]).where("scorable"))
+    scored = scoring.score_records(ended, models, extra=["Duration"]).where("scorable")
+    return scored.select("record_id", "Duration", "duration_prediction").dropDuplicates(["record_id"])
 
 
 def locate_unknown_cities(spark: SparkSession, data_dir: str) -> DataFrame:

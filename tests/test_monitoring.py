@@ -12,6 +12,8 @@ from crashcast.operators.overlaps import DAY, daily_peaks
 from crashcast.operators.places import with_located_city
 from crashcast.operators.running import with_running_totals
 from crashcast.plans import history, monitoring, scoring
+from crashcast.plans import models as mdl
+from crashcast.session import model_dir
 from crashcast.sources.tables import read_table
 
 
@@ -54,6 +56,16 @@ def test_outcomes_follow_the_predictions(spark, sf0001):
         assert r["avg_minutes"] == pytest.approx(sum(d for d, _ in rows) / len(rows))
 
 
+def test_redelivered_records_count_once_and_no_text_is_sorted(spark, sf0001):
+    assert "SortAggregate" not in monitoring.duration_outcomes(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    models = mdl.load_or_train(spark, sf0001, model_dir(spark, sf0001))
+    records = read_table(spark, sf0001, "incoming_accidents")
+    once, twice = ({r["actual_class"]: tuple(r) for r in monitoring.outcomes(monitoring.predicted_durations(rows, models)).collect()}
+                   for rows in (records, records.union(records)))
+    assert once and once.keys() == twice.keys()
+    assert all(twice[actual] == pytest.approx(once[actual]) for actual in once)
+
+
 def test_smallest_box_wins_wherever_it_lies(spark):
     inf, nan = math.inf, math.nan
     cities = [("Wide", "W", -inf, inf, -inf, inf), ("Big", "B", 10.0, 14.0, -5.5, 3.0), ("b", "1", 11.0, 12.0, 0.0, 1.0),
