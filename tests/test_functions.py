@@ -187,7 +187,7 @@ def test_odd_values_never_fail_a_job(spark):
     shown = map_state.describe(map_state.with_display_fields(decoded_from(df))).orderBy("msg_offset").collect()
     assert [r["severity_rounded"] for r in shown] == [None, 2]
     assert [r["emitted_at"] for r in shown] == [None, None]
-    assert shown[1]["summary"].startswith("severity 2 (Moderate)")
+    assert shown[1]["summary"].startswith("New accident: Severity 2 (Moderate)")
 
 
 def test_adjusted_end_never_overflows(spark):
