@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from crashcast.llm import repeats
 from crashcast.llm.repeats import PART, remove_repeats
 
 
@@ -56,3 +57,24 @@ def test_odd_documents(odd_docs, odd_rows, no_docs):
     left = {r["doc_id"]: (r["n_bytes"], len(r["kept"])) for r in rows if r["doc_id"]}
     assert left[1][1] == left[2][1] == 0 and left[6] == (100_000, 0) and left[4] == (0, 0) and left[5][0] == left[5][1]
     assert remove_repeats(no_docs).count() == 0
+
+
+def python_steps_of_a_task(df):
+    """The most Python steps that one task of a plan runs side by side: those with no shuffle between them."""
+    most, above = 0, []
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        name = line.lstrip(" :+-*()0123456789")
+        depth = len(line) - len(line.lstrip(" :+-"))
+        while above and above[-1][0] >= depth:
+            above.pop()
+        steps = 0 if "Exchange" in name.split(" ")[0] else (above[-1][1] if above else 0) + name.startswith("MapInArrow")
+        above.append((depth, steps))
+        most = max(most, steps)
+    return most
+
+
+def test_no_task_runs_two_python_workers(spark, odd_docs, monkeypatch):
+    tables, save = [], repeats.saved
+    monkeypatch.setattr(repeats, "saved", lambda df, purpose: tables.append(df) or save(df, purpose))
+    tables.append(remove_repeats(odd_docs))
+    assert [python_steps_of_a_task(df) for df in tables] == [1, 0, 1, 0, 1, 0, 1]
